@@ -37,11 +37,11 @@ from ..schemas import (
     SILVER_SCHEMA,
 )
 
-# CSV dialect of the bronze store: quote every value, double quotes escaped by
-# doubling, white space and line breaks kept inside values.
+# CSV dialect of the bronze store: values with quotes, commas or line breaks are
+# quoted (quotes escaped by doubling), white space is kept, NULL is an empty
+# field and the empty string is a quoted empty field, so both survive.
 CSV_WRITE_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -57,6 +57,8 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
     "encoding": "UTF-8",
+    # Only an unquoted empty field is NULL; a quoted empty field stays "".
+    "nullValue": "\u0000",
 }
 
 
