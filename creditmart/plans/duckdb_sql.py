@@ -406,3 +406,33 @@ lt AS ({typed_select('lv', snapshot_is_date=True, extra=', received_at')}),
 {silver_ctes('lt', 's', extra=', received_at')}
 SELECT loan_id, Customer_ID, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label, '30dpd_6mob' AS label_def, snapshot_date, received_at
 FROM s WHERE day(snapshot_date) = 1 AND mob = 6"""
+
+ORACLES["streaming_late_batch_watermark"] = """WITH f AS (
+  SELECT batch_id, snapshot_date, max(snapshot_date) OVER (ORDER BY received_at, batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM ledger_batches),
+r AS (SELECT batch_id, count(*) AS n FROM loan_ledger GROUP BY 1),
+m AS (SELECT f.snapshot_date, COALESCE(r.n, 0) AS n, COALESCE(f.snapshot_date < CAST(f.latest - INTERVAL 35 DAY AS DATE), false) AS dropped
+  FROM f LEFT JOIN r ON r.batch_id = f.batch_id)
+SELECT snapshot_date, CAST(sum(CASE WHEN NOT dropped THEN n ELSE 0 END) AS BIGINT) AS accepted_rows,
+  CAST(sum(CASE WHEN dropped THEN n ELSE 0 END) AS BIGINT) AS dropped_rows, CAST(count(*) FILTER (WHERE dropped) AS BIGINT) AS dropped_files
+FROM m GROUP BY 1"""
+ORACLES["csv_landing_scan"] = f"SELECT {', '.join(LEDGER)} FROM loan_ledger"
+ORACLES["backfill_restart"] = ORACLES["medallion_backfill"]
+ORACLES["empty_snapshot_rerun"] = f"WITH {MONTH_SILVER_CTES} SELECT {SILVER_COLS} FROM msilver WHERE snapshot_date <> DATE '2024-03-01'"
+ORACLES["streaming_bronze_ingest"] = (
+    f"SELECT {', '.join(LEDGER)} FROM (SELECT * EXCLUDE (snapshot_date), {read_date('snapshot_date')} AS snapshot_date "
+    "FROM loan_ledger) WHERE snapshot_date IS NOT NULL"
+)
+ORACLES["streaming_silver_upsert"] = ORACLES["silver_restatement_upsert"]
+ORACLES["streaming_label_store"] = f"WITH {PANEL_CTES} {_labels('panel')} AND day(snapshot_date) = 1"
+ORACLES["streaming_snapshot_counts"] = f"""SELECT snapshot_date, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT loan_id) AS BIGINT) AS loans,
+  CAST(count(DISTINCT batch_id) AS BIGINT) AS batches, max(received_at) AS last_received_at
+FROM (SELECT l.loan_id, l.batch_id, b.received_at, {read_date('l.snapshot_date')} AS snapshot_date
+      FROM loan_ledger l LEFT JOIN ledger_batches b ON b.batch_id = l.batch_id)
+WHERE snapshot_date IS NOT NULL GROUP BY 1"""
+ORACLES["streaming_dpd_alerts"] = f"""WITH all_rows AS (SELECT * EXCLUDE (snapshot_date), {read_date('snapshot_date')} AS snapshot_date FROM loan_ledger),
+all_typed AS ({typed_select('all_rows', snapshot_is_date=True)}),
+{silver_ctes('all_typed', 's')},
+hits AS (SELECT s.*, b.received_at, row_number() OVER (PARTITION BY s.loan_id ORDER BY b.received_at ASC NULLS FIRST, s.batch_id ASC) AS rn
+  FROM s LEFT JOIN ledger_batches b ON b.batch_id = s.batch_id WHERE s.dpd >= 30)
+SELECT loan_id, {customer_key()} AS customer_id, snapshot_date, dpd, batch_id, received_at FROM hits WHERE rn = 1"""

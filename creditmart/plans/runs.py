@@ -360,3 +360,9 @@ def labels_as_of_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
         read_ledger(spark, data_dir), read_batches(spark, data_dir), as_of, DPD, MOB
     )
 
+
+
+def streaming_late_batch_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..streaming.ledger_stream import late_file_watermark_counts
+
+    return late_file_watermark_counts(read_ledger(spark, data_dir), read_batches(spark, data_dir), 35)

@@ -234,8 +234,17 @@ def _read_or_empty(spark: SparkSession, root: str, schema: StructType, fmt: str)
 
 
 def read_bronze(spark: SparkSession, mart: Mart, dates: Iterable[date] | None = None) -> DataFrame:
-    """Bronze rows as text (the snapshot date typed), optionally for some dates."""
-    df = _read_or_empty(spark, mart.bronze, BRONZE_SCHEMA, "csv")
+    """Bronze rows as text (the snapshot date typed), optionally for some dates.
+
+    The CSV files hold the data columns only; ``snapshot_date`` comes from the
+    partition folders.  Naming only the data columns lets the same read work
+    for a batch-written store and for a streaming file sink's output.
+    """
+    data_schema = StructType([f for f in BRONZE_SCHEMA.fields if f.name != "snapshot_date"])
+    df = _read_or_empty(spark, mart.bronze, data_schema, "csv")
+    if "snapshot_date" not in df.columns:
+        df = df.withColumn("snapshot_date", F.lit(None).cast("date"))
+    df = df.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
     if dates is not None:
         df = df.where(F.col("snapshot_date").isin(list(dates)))
     return df.select(*LEDGER_COLUMNS)
