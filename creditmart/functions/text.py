@@ -24,21 +24,21 @@ ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 # A plain decimal numeral (no exponent, no thousands separator), white space
 # allowed around it.
 NUMERAL_PATTERN = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*$"
-# The integer part of such a numeral, for truncation toward zero.
-INTEGER_PART_PATTERN = r"^\s*([+-]?\d*)"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _matched(c: Column, pattern: str) -> Column:
+    """The pattern's first group, or NULL when the text does not match (one regex)."""
+    found = F.regexp_extract(c, pattern, 1)
+    return F.when(F.length(found) > 0, found)
+
+
 def read_date(c: str | Column) -> Column:
     """Date denoted by ledger date text, or NULL (day-first, impossible, empty)."""
-    c = _col(c)
-    return F.when(
-        c.rlike(DATE_TEXT_PATTERN),
-        F.try_to_date(F.regexp_extract(c, DATE_TEXT_PATTERN, 1), "yyyy-M-d"),
-    )
+    return F.try_to_date(_matched(_col(c), DATE_TEXT_PATTERN), "yyyy-M-d")
 
 
 def read_iso_date(c: str | Column) -> Column:
@@ -52,31 +52,29 @@ def is_numeral(c: str | Column) -> Column:
     return _col(c).rlike(NUMERAL_PATTERN)
 
 
+def numeral(c: str | Column) -> Column:
+    """The trimmed decimal numeral of the text, or NULL when it is not one."""
+    return _matched(_col(c), NUMERAL_PATTERN)
+
+
 def read_int(c: str | Column) -> Column:
     """32-bit integer of a decimal numeral, truncated toward zero, else NULL.
 
     ``'6.0'`` and ``' 6 '`` read as 6, ``'-2.5'`` as -2; out-of-range values
     become NULL rather than wrapping.
     """
-    c = _col(c)
-    whole = F.regexp_extract(c, INTEGER_PART_PATTERN, 1)
-    whole = F.when(whole.rlike(r"\d"), whole).otherwise(F.lit("0"))
-    return F.when(is_numeral(c), whole.try_cast("int"))
+    whole = F.substring_index(numeral(c), ".", 1)
+    return F.when(F.translate(whole, "+-", "") == "", F.lit(0)).otherwise(whole.try_cast("int"))
 
 
 def read_float(c: str | Column) -> Column:
     """32-bit float of a decimal numeral (nearest float to the text), else NULL."""
-    c = _col(c)
-    return F.when(is_numeral(c), F.regexp_extract(c, NUMERAL_PATTERN, 1).try_cast("float"))
+    return numeral(c).try_cast("float")
 
 
 def read_decimal(c: str | Column, precision: int = 28, scale: int = 9) -> Column:
     """Exact decimal value of a decimal numeral, else NULL."""
-    c = _col(c)
-    return F.when(
-        is_numeral(c),
-        F.regexp_extract(c, NUMERAL_PATTERN, 1).try_cast(f"decimal({precision},{scale})"),
-    )
+    return numeral(c).try_cast(f"decimal({precision},{scale})")
 
 
 def strip_blank(c: str | Column) -> Column:

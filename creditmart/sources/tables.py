@@ -21,9 +21,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
+
+    Parsing the ledger's text is CPU work done right after the scan.  A large
+    ledger has many more splits than cores and is left alone; a small one
+    (a handful of row groups) is spread round-robin so that every core
+    parses, at the cost of shuffling a small input once.  Rows are spread by
+    a hash of the loan id: unlike round-robin, that needs no sort to stay
+    deterministic when a task is retried, and no loan id is a heavy key.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, F.xxhash64("loan_id"))
+    return df
+
+
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw loan ledger: every column text except ``batch_id``."""
-    return read_table(spark, data_dir, "loan_ledger").select(*LEDGER_COLUMNS)
+    return spread_small_input(read_table(spark, data_dir, "loan_ledger").select(*LEDGER_COLUMNS))
 
 
 def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
