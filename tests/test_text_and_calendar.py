@@ -107,3 +107,11 @@ def test_month_calendar(spark, start, end, expected):
         assert len(py) == expected and py[0] == date(2023, 1, 1) and py[-1] == date(2024, 12, 1)
     else:
         assert py == expected
+
+
+@pytest.mark.parametrize("bad", [" 2024-07-01", "2024/05/01", "2024-02-30", "2024-2-8"])
+def test_command_line_rejects_bad_dates_before_spark(bad, capsys):
+    from creditmart.plans.incremental import main
+
+    assert main(["--snapshotdate", bad, "--data-dir", "unused", "--mart", "unused"]) == 2
+    assert "error" in capsys.readouterr().err
