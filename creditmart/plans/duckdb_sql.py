@@ -108,7 +108,7 @@ LATEST_CTE = f"""latest AS (
     WHERE l.snap IS NOT NULL) x
   WHERE rn = 1)"""
 
-LATEST_SELECT = f"SELECT {', '.join(LEDGER)}, received_at FROM latest"
+LATEST_SELECT = f"SELECT {', '.join(LEDGER)}, timezone('UTC', received_at) AS received_at FROM latest"
 
 PANEL_CTES = f"""{LATEST_CTE},
 latest_typed AS ({typed_select('latest', snapshot_is_date=True)}),
@@ -272,7 +272,7 @@ ORACLES["ledger_quarantine"] = f"""SELECT * FROM (
   FROM loan_ledger) WHERE len(reasons) > 0"""
 
 ORACLES["batch_reconciliation"] = """WITH a AS (SELECT batch_id, count(*) AS n FROM loan_ledger GROUP BY 1)
-SELECT COALESCE(b.batch_id, a.batch_id) AS batch_id, b.snapshot_date, b.received_at, b.declared_rows,
+SELECT COALESCE(b.batch_id, a.batch_id) AS batch_id, b.snapshot_date, timezone('UTC', b.received_at) AS received_at, b.declared_rows,
   CAST(COALESCE(a.n, 0) AS BIGINT) AS actual_rows, CAST(COALESCE(a.n, 0) - b.declared_rows AS BIGINT) AS difference,
   CASE WHEN b.batch_id IS NULL THEN 'missing_manifest' WHEN COALESCE(a.n, 0) = 0 THEN 'empty'
        WHEN COALESCE(a.n, 0) < b.declared_rows THEN 'short' WHEN COALESCE(a.n, 0) > b.declared_rows THEN 'over' ELSE 'ok' END AS status
@@ -281,7 +281,7 @@ FROM ledger_batches b FULL OUTER JOIN a ON a.batch_id = b.batch_id"""
 ORACLES["late_batch_report"] = """WITH a AS (SELECT batch_id, count(*) AS n FROM loan_ledger GROUP BY 1),
 b AS (SELECT *, epoch_us(received_at) - CAST(date_diff('day', DATE '1970-01-01', snapshot_date) AS BIGINT) * 86400000000 AS lag_us,
   row_number() OVER (PARTITION BY snapshot_date, source_system ORDER BY received_at, batch_id) AS pos FROM ledger_batches)
-SELECT b.batch_id, source_system, snapshot_date, received_at, CAST(floor(lag_us / 86400000000) AS INTEGER) AS lag_days,
+SELECT b.batch_id, source_system, snapshot_date, timezone('UTC', received_at) AS received_at, CAST(floor(lag_us / 86400000000) AS INTEGER) AS lag_days,
   pos = 1 AS first_for_snapshot, CAST(COALESCE(a.n, 0) AS BIGINT) AS ledger_rows
 FROM b LEFT JOIN a ON a.batch_id = b.batch_id WHERE lag_us > 7 * 86400000000"""
 
@@ -404,7 +404,7 @@ lv AS (SELECT * EXCLUDE (rn) FROM (
     WHERE l.snap IS NOT NULL) WHERE rn = 1),
 lt AS ({typed_select('lv', snapshot_is_date=True, extra=', received_at')}),
 {silver_ctes('lt', 's', extra=', received_at')}
-SELECT loan_id, Customer_ID, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label, '30dpd_6mob' AS label_def, snapshot_date, received_at
+SELECT loan_id, Customer_ID, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label, '30dpd_6mob' AS label_def, snapshot_date, timezone('UTC', received_at) AS received_at
 FROM s WHERE day(snapshot_date) = 1 AND mob = 6"""
 
 ORACLES["streaming_late_batch_watermark"] = """WITH f AS (
@@ -426,7 +426,7 @@ ORACLES["streaming_bronze_ingest"] = (
 ORACLES["streaming_silver_upsert"] = ORACLES["silver_restatement_upsert"]
 ORACLES["streaming_label_store"] = f"WITH {PANEL_CTES} {_labels('panel')} AND day(snapshot_date) = 1"
 ORACLES["streaming_snapshot_counts"] = f"""SELECT snapshot_date, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT loan_id) AS BIGINT) AS loans,
-  CAST(count(DISTINCT batch_id) AS BIGINT) AS batches, max(received_at) AS last_received_at
+  CAST(count(DISTINCT batch_id) AS BIGINT) AS batches, timezone('UTC', max(received_at)) AS last_received_at
 FROM (SELECT l.loan_id, l.batch_id, b.received_at, {read_date('l.snapshot_date')} AS snapshot_date
       FROM loan_ledger l LEFT JOIN ledger_batches b ON b.batch_id = l.batch_id)
 WHERE snapshot_date IS NOT NULL GROUP BY 1"""
@@ -435,4 +435,4 @@ all_typed AS ({typed_select('all_rows', snapshot_is_date=True)}),
 {silver_ctes('all_typed', 's')},
 hits AS (SELECT s.*, b.received_at, row_number() OVER (PARTITION BY s.loan_id ORDER BY b.received_at ASC NULLS FIRST, s.batch_id ASC) AS rn
   FROM s LEFT JOIN ledger_batches b ON b.batch_id = s.batch_id WHERE s.dpd >= 30)
-SELECT loan_id, {customer_key()} AS customer_id, snapshot_date, dpd, batch_id, received_at FROM hits WHERE rn = 1"""
+SELECT loan_id, {customer_key()} AS customer_id, snapshot_date, dpd, batch_id, timezone('UTC', received_at) AS received_at FROM hits WHERE rn = 1"""
