@@ -203,14 +203,6 @@ def clear_partition(
     )
 
 
-def ensure_table(spark: SparkSession, root: str, schema: StructType, fmt: str = "parquet") -> None:
-    """Create an empty table at ``root`` if nothing is there yet."""
-    try:
-        _read(spark, root, schema, fmt).limit(0).collect()
-    except Exception:
-        _writer(spark.createDataFrame([], schema), fmt).mode("append").save(root)
-
-
 # ---------------------------------------------------------------------------
 # Reads
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
-
 from creditmart.schemas import LEDGER_SCHEMA
 
 
@@ -32,6 +30,3 @@ def manifest(spark, rows):
         "batch_id bigint, file_name string, source_system string, snapshot_date date, received_at timestamp, declared_rows bigint",
     )
 
-
-D = date
-T = datetime
