@@ -27,13 +27,14 @@ from ..operators.silver import silver_rows
 from ..schemas import BRONZE_SCHEMA, GOLD_SCHEMA, LEDGER_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from ..sources.stores import (
     Mart,
-    append_audit,
+    audit_rows,
     append_run_log,
     observed_counts,
     per_date_counts,
     read_bronze,
     read_gold,
     read_silver,
+    write_audit,
     write_owned_partitions,
 )
 
@@ -48,6 +49,14 @@ def _utcnow() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def _record(spark: SparkSession, mart: Mart, audit: list | None, rows: list[tuple]) -> None:
+    """Keep audit rows for a later single write, or write them now."""
+    if audit is None:
+        write_audit(spark, mart, rows)
+    else:
+        audit.extend(rows)
+
+
 def bronze_rows(ledger: DataFrame, dates: Iterable[date]) -> DataFrame:
     """Ledger rows whose snapshot date text reads as one of ``dates``.
 
@@ -67,6 +76,7 @@ def write_bronze(
     mart: Mart,
     dates: Sequence[date],
     run_id: str | None = None,
+    audit: list | None = None,
 ) -> dict[date, int]:
     """Land the ledger rows of ``dates`` into bronze; return rows per date.
 
@@ -90,12 +100,16 @@ def write_bronze(
         fmt="csv",
     )
     counts = observed_counts(obs, dates)
-    append_audit(spark, mart, _run_id(run_id), "bronze", counts)
+    _record(spark, mart, audit, audit_rows(_run_id(run_id), "bronze", counts))
     return counts
 
 
 def write_silver(
-    spark: SparkSession, mart: Mart, dates: Sequence[date], run_id: str | None = None
+    spark: SparkSession,
+    mart: Mart,
+    dates: Sequence[date],
+    run_id: str | None = None,
+    audit: list | None = None,
 ) -> dict[date, int]:
     """Type the bronze rows of ``dates`` and write them to silver.
 
@@ -118,7 +132,7 @@ def write_silver(
         schema=SILVER_SCHEMA,
     )
     counts = observed_counts(obs, dates)
-    append_audit(spark, mart, _run_id(run_id), "silver", counts)
+    _record(spark, mart, audit, audit_rows(_run_id(run_id), "silver", counts))
     return counts
 
 
@@ -129,6 +143,7 @@ def write_gold(
     dpd: int = 30,
     mob: int = 6,
     run_id: str | None = None,
+    audit: list | None = None,
 ) -> dict[date, int]:
     """Publish labels of one definition for ``dates``; return silver rows read.
 
@@ -153,7 +168,7 @@ def write_gold(
         schema=GOLD_SCHEMA,
     )
     counts = observed_counts(read_obs, dates)
-    append_audit(spark, mart, _run_id(run_id), "gold", counts, label_def=name)
+    _record(spark, mart, audit, audit_rows(_run_id(run_id), "gold", counts, label_def=name))
     return counts
 
 
@@ -247,49 +262,55 @@ def run_layers(
     run_id: str | None = None,
     log_runs: bool = True,
 ) -> dict[str, dict[date, int]]:
-    """Run the given layers, in order, for a set of dates (one write per layer)."""
+    """Run the given layers, in order, for a set of dates (one write per layer).
+
+    The row-count audit and the run log of all layers are appended once at
+    the end (also when a layer fails, with its failure logged).
+    """
     run_id = _run_id(run_id)
     name = label_definition_name(dpd, mob)
     counts: dict[str, dict[date, int]] = {}
-    for job in LAYER_JOBS:
-        if job not in layers or not dates:
-            continue
-        started = _utcnow()
-        status = "failed"
-        try:
-            if job == "bronze_ingest":
-                counts[job] = write_bronze(spark, ledger, mart, dates, run_id)
-            elif job == "silver_loan_daily":
-                counts[job] = write_silver(spark, mart, dates, run_id)
-            else:
-                counts[job] = write_gold(spark, mart, dates, dpd, mob, run_id)
-            status = "succeeded"
-        finally:
-            if log_runs:
-                log_layer_runs(
-                    spark, mart, job, dates, name if job == "gold_label_store" else None,
-                    status, started, _utcnow(),
+    audit: list[tuple] = []
+    runs: list[tuple] = []
+    try:
+        for job in LAYER_JOBS:
+            if job not in layers or not dates:
+                continue
+            started = _utcnow()
+            status = "failed"
+            try:
+                if job == "bronze_ingest":
+                    counts[job] = write_bronze(spark, ledger, mart, dates, run_id, audit)
+                elif job == "silver_loan_daily":
+                    counts[job] = write_silver(spark, mart, dates, run_id, audit)
+                else:
+                    counts[job] = write_gold(spark, mart, dates, dpd, mob, run_id, audit)
+                status = "succeeded"
+            finally:
+                runs += layer_run_rows(
+                    job, dates, name if job == "gold_label_store" else None, status, started, _utcnow()
                 )
+    finally:
+        write_audit(spark, mart, audit)
+        if log_runs:
+            append_run_log(spark, mart, runs)
     return counts
 
 
-def log_layer_runs(
-    spark: SparkSession,
-    mart: Mart,
+def layer_run_rows(
     job: str,
     dates: Sequence[date],
     label_def: str | None,
     status: str,
     started: datetime,
     finished: datetime | None,
-) -> None:
-    """Append one run-log row per date of a layer run (ids increase with time)."""
+) -> list[tuple]:
+    """Run-log rows, one per date of a layer run (ids increase with time)."""
     base = time.time_ns() // 1000
-    rows = [
+    return [
         (base + i, job, d.isoformat(), label_def, status, started, finished)
         for i, d in enumerate(sorted(dates))
     ]
-    append_run_log(spark, mart, rows)
 
 
 def medallion_backfill(

@@ -279,6 +279,19 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def audit_rows(
+    run_id: str, layer: str, counts: Mapping[date, int], label_def: str | None = None
+) -> list[tuple]:
+    """Audit rows of one layer run: rows loaded per date, zeros included."""
+    at = _now()
+    return [(run_id, layer, label_def, d, int(n), at) for d, n in sorted(counts.items())]
+
+
+def write_audit(spark: SparkSession, mart: Mart, rows: list[tuple]) -> None:
+    if rows:
+        spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(mart.audit)
+
+
 def append_audit(
     spark: SparkSession,
     mart: Mart,
@@ -288,9 +301,7 @@ def append_audit(
     label_def: str | None = None,
 ) -> None:
     """Record the rows a layer loaded per date (zeros included)."""
-    at = _now()
-    rows = [(run_id, layer, label_def, d, int(n), at) for d, n in sorted(counts.items())]
-    spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(mart.audit)
+    write_audit(spark, mart, audit_rows(run_id, layer, counts, label_def))
 
 
 def read_audit(spark: SparkSession, mart: Mart) -> DataFrame:
