@@ -464,3 +464,67 @@ def roll_rate_projection(panel: DataFrame, steps: int = 6) -> DataFrame:
         F.col("_c.bucket").alias("bucket"),
         F.coalesce(F.col("_c.share"), F.lit(0.0)).alias("share"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Maturity and concentration
+
+
+def label_coverage_by_vintage(panel: DataFrame, threshold: int = _D, mob: int = 6) -> DataFrame:
+    """How far each origination month has matured into labels.
+
+    Per vintage (month of ``loan_start_date``): loans seen in the panel,
+    loans with a month-start row at the observation month (``labelled``),
+    those labelled bad, the share labelled and the bad rate among them.  Loans
+    are reduced to one row each first (a per-loan aggregate on the panel's
+    clustering key), so the vintage aggregation sees one row per loan.
+    """
+    at_mob = (F.col("mob") == mob) & is_month_start()
+    per_loan = (
+        panel.where(F.col("loan_start_date").isNotNull())
+        .groupBy("loan_id")
+        .agg(
+            F.min(F.trunc("loan_start_date", "month")).alias("vintage"),
+            F.max(F.when(at_mob, 1).otherwise(0)).alias("_labelled"),
+            F.max(F.when(at_mob & (F.col("dpd") >= threshold), 1).otherwise(0)).alias("_bad"),
+        )
+    )
+    return (
+        per_loan.groupBy("vintage")
+        .agg(
+            F.count(F.lit(1)).alias("loans"),
+            F.sum("_labelled").cast("long").alias("labelled"),
+            F.sum("_bad").cast("long").alias("bad_loans"),
+        )
+        .withColumns(
+            {
+                "coverage": F.col("labelled") / F.col("loans"),
+                "bad_rate": F.when(F.col("labelled") > 0, F.col("bad_loans") / F.col("labelled")),
+            }
+        )
+    )
+
+
+def arrears_concentration(exposure: DataFrame) -> DataFrame:
+    """Concentration of positive arrears across customers, per snapshot date.
+
+    From customer exposure (one row per customer and date): customers in
+    arrears, total arrears, the largest customer's share and the
+    Herfindahl-Hirschman index (sum of squared shares).  Both are one
+    aggregation per date over already-aggregated customer rows, so a heavy
+    customer is a single row by then.
+    """
+    owing = exposure.where((F.col("overdue") > 0) & F.col("customer_id").isNotNull())
+    per_date = owing.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("customers_in_arrears"),
+        F.sum("overdue").alias("overdue"),
+        F.max("overdue").alias("_largest"),
+        F.sum(F.col("overdue") * F.col("overdue")).alias("_squares"),
+    )
+    return per_date.select(
+        "snapshot_date",
+        "customers_in_arrears",
+        "overdue",
+        (F.col("_largest") / F.col("overdue")).alias("largest_share"),
+        (F.col("_squares") / (F.col("overdue") * F.col("overdue"))).alias("hhi"),
+    )

@@ -436,3 +436,16 @@ all_typed AS ({typed_select('all_rows', snapshot_is_date=True)}),
 hits AS (SELECT s.*, b.received_at, row_number() OVER (PARTITION BY s.loan_id ORDER BY b.received_at ASC NULLS FIRST, s.batch_id ASC) AS rn
   FROM s LEFT JOIN ledger_batches b ON b.batch_id = s.batch_id WHERE s.dpd >= 30)
 SELECT loan_id, {customer_key()} AS customer_id, snapshot_date, dpd, batch_id, timezone('UTC', received_at) AS received_at FROM hits WHERE rn = 1"""
+ORACLES["label_coverage_by_vintage"] = f"""WITH {PANEL_CTES},
+per_loan AS (SELECT loan_id, min(CAST(date_trunc('month', loan_start_date) AS DATE)) AS vintage,
+    max(CASE WHEN mob = 6 AND day(snapshot_date) = 1 THEN 1 ELSE 0 END) AS labelled,
+    max(CASE WHEN mob = 6 AND day(snapshot_date) = 1 AND dpd >= 30 THEN 1 ELSE 0 END) AS bad
+  FROM panel WHERE loan_start_date IS NOT NULL GROUP BY loan_id)
+SELECT vintage, CAST(count(*) AS BIGINT) AS loans, CAST(sum(labelled) AS BIGINT) AS labelled, CAST(sum(bad) AS BIGINT) AS bad_loans,
+  sum(labelled) / count(*) AS coverage, CASE WHEN sum(labelled) > 0 THEN sum(bad) / sum(labelled) END AS bad_rate
+FROM per_loan GROUP BY vintage"""
+ORACLES["arrears_concentration"] = f"""WITH {PANEL_CTES}, {_EXPOSURE},
+owing AS (SELECT * FROM exposure WHERE overdue > 0 AND customer_id IS NOT NULL)
+SELECT snapshot_date, CAST(count(*) AS BIGINT) AS customers_in_arrears, sum(overdue) AS overdue,
+  max(overdue) / sum(overdue) AS largest_share, sum(overdue * overdue) / (sum(overdue) * sum(overdue)) AS hhi
+FROM owing GROUP BY snapshot_date"""

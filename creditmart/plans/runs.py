@@ -366,3 +366,11 @@ def streaming_late_batch_watermark(spark: SparkSession, data_dir: str) -> DataFr
     from ..streaming.ledger_stream import late_file_watermark_counts
 
     return late_file_watermark_counts(read_ledger(spark, data_dir), read_batches(spark, data_dir), 35)
+
+
+def label_coverage_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio.label_coverage_by_vintage(panel(spark, data_dir), DPD, MOB)
+
+
+def arrears_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio.arrears_concentration(customer_exposure_by_snapshot(spark, data_dir))
