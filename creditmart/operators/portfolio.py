@@ -3,8 +3,8 @@
 Per-date and per-customer reports are hash aggregations with map-side partial
 aggregation, so a heavy key (one partner customer holds about a tenth of all
 rows) is collapsed inside each task before anything is shuffled.  Per-loan
-reports group or window by ``loan_id``, which the current panel is already
-clustered on.
+reports group or window by ``loan_id`` over the current panel, which holds one
+row per loan and snapshot date, so a loan's group is bounded by its history.
 """
 
 from __future__ import annotations
@@ -197,7 +197,7 @@ def float_overcount_check(ledger: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Loan-level views of the current panel (clustered by loan_id)
+# Loan-level views of the current panel (one row per loan and snapshot date)
 
 
 def _latest_row(cols: list[str]):
@@ -348,8 +348,8 @@ def early_exit_loans(panel: DataFrame) -> DataFrame:
 def loan_history(panel: DataFrame, loan_id: str) -> DataFrame:
     """Full current history of one loan, oldest first.
 
-    The filter is on the panel's clustering key, so Catalyst pushes it below
-    the version window into the Parquet scan.
+    The filter is on the version window's partition key, so Catalyst pushes it
+    below the window into the Parquet scan.
     """
     return panel.where(F.col("loan_id") == F.lit(loan_id)).orderBy("snapshot_date")
 
@@ -476,8 +476,8 @@ def label_coverage_by_vintage(panel: DataFrame, threshold: int = _D, mob: int =
     Per vintage (month of ``loan_start_date``): loans seen in the panel,
     loans with a month-start row at the observation month (``labelled``),
     those labelled bad, the share labelled and the bad rate among them.  Loans
-    are reduced to one row each first (a per-loan aggregate on the panel's
-    clustering key), so the vintage aggregation sees one row per loan.
+    are reduced to one row each first (a per-loan aggregate with map-side
+    partial aggregation), so the vintage aggregation sees one row per loan.
     """
     at_mob = (F.col("mob") == mob) & is_month_start()
     per_loan = (

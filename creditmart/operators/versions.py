@@ -49,17 +49,16 @@ def latest_version(ledger: DataFrame, batches: DataFrame) -> DataFrame:
 
     The manifest has one row per landing file, so it is small next to the
     ledger; the planner broadcasts it when its size allows and shuffles
-    otherwise.  The window keeps one row per key (a per-key top-1, which
-    Spark evaluates with a group limit).
+    otherwise.  The window keeps one row per key: Spark plans it as a per-key
+    top-1 inside each task before the shuffle and again after it, so even a
+    key repeated across a large share of all rows (a file delivered many
+    times) is reduced to one row per task before anything moves.
     """
     manifest = batches.select("batch_id", "received_at")
     rows = (
         with_read_snapshot_date(ledger)
         .where(F.col("_snapshot").isNotNull())
         .join(manifest, "batch_id", "left")
-        # Cluster by loan: the per-key window below needs no further shuffle,
-        # and loan-level reports over the panel reuse this partitioning.
-        .repartition("loan_id")
     )
     order = Window.partitionBy("loan_id", "_snapshot").orderBy(
         F.col("received_at").desc_nulls_last(), F.col("batch_id").desc()

@@ -128,3 +128,18 @@ def test_silver_merge_is_order_free_and_idempotent(spark, scratch):
     ra, rb = _rows(read_current_silver(spark, a)), _rows(read_current_silver(spark, b))
     assert ra == rb and len(ra) == 2
     assert {r[0]: r[8] for r in ra}["L1"] == 0.0
+
+
+def test_heavily_copied_snapshot_collapses_before_the_shuffle(spark):
+    from creditmart.operators.versions import latest_version
+
+    # A third of the rows are copies of one loan snapshot, delivered in many files.
+    hot = [ledger_row("HOT", "2023-07-01", 6, over="100", batch=b % 50) for b in range(300)]
+    rest = [ledger_row(f"L{i}", "2023-07-01", 6, batch=1) for i in range(600)]
+    files = manifest(spark, [(b, date(2023, 7, 1), datetime(2023, 7, 2, 0, b)) for b in range(50)])
+    ledger = spark.createDataFrame(hot + rest, LEDGER_SCHEMA).repartition(8)
+    latest = latest_version(ledger, files)
+    rows = {r.loan_id: r for r in latest.collect()}
+    assert len(rows) == 601 and rows["HOT"].batch_id == 49
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
