@@ -62,6 +62,31 @@ def split_quarantine(ledger: DataFrame) -> DataFrame:
     return ledger.select(*LEDGER_COLUMNS, quarantine_reasons(ledger).alias("reasons"))
 
 
+def write_checked_ledger(ledger: DataFrame, path: str) -> None:
+    """Route every ledger row, in one pass, to the quarantine or the clean table.
+
+    The two tables are the partitions ``table=quarantine`` (rows failing a
+    check, with their reasons) and ``table=clean`` of one partitioned write,
+    so every input row lands in exactly one of them.
+    """
+    (
+        split_quarantine(ledger)
+        .withColumn("table", F.when(F.size("reasons") > 0, "quarantine").otherwise("clean"))
+        .write.mode("overwrite")
+        .partitionBy("table")
+        .parquet(path)
+    )
+
+
+def read_checked_ledger(spark, path: str, table: str) -> DataFrame:
+    """The ``quarantine`` or ``clean`` table written by :func:`write_checked_ledger`."""
+    return (
+        spark.read.parquet(path)
+        .where(F.col("table") == table)
+        .select(*LEDGER_COLUMNS, "reasons")
+    )
+
+
 def cast_failure_summary(ledger: DataFrame) -> DataFrame:
     """Per typed column: NULL values, values that fail to read, distinct failures.
 

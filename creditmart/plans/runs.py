@@ -168,19 +168,8 @@ def silver_restatement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = _mart(spark, "quarantine")
-    checked = quality.split_quarantine(read_ledger(spark, data_dir))
-    # One pass writes both tables: the reasons decide the folder of each row.
-    (
-        checked.withColumn("_table", F.when(F.size("reasons") > 0, "quarantine").otherwise("clean"))
-        .write.mode("overwrite")
-        .partitionBy("_table")
-        .parquet(mart.root + "/checked")
-    )
-    return (
-        spark.read.parquet(mart.root + "/checked")
-        .where(F.col("_table") == "quarantine")
-        .select(*LEDGER_COLUMNS, "reasons")
-    )
+    quality.write_checked_ledger(read_ledger(spark, data_dir), mart.checked)
+    return quality.read_checked_ledger(spark, mart.checked, "quarantine")
 
 
 # ---------------------------------------------------------------------------

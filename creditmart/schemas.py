@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     FloatType,
     IntegerType,
@@ -128,12 +127,3 @@ RUN_LOG_SCHEMA = StructType(
         StructField("finished_at", TimestampType()),
     ]
 )
-
-LABEL_DEFINITION_SCHEMA = StructType(
-    [
-        StructField("label_def", StringType()),
-        StructField("dpd", IntegerType()),
-        StructField("mob", IntegerType()),
-        StructField("active", BooleanType()),
-    ]
-)

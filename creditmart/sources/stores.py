@@ -110,12 +110,9 @@ class Mart:
         return f"{self.root}/run_log"
 
     @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
-    @property
-    def clean(self) -> str:
-        return f"{self.root}/clean"
+    def checked(self) -> str:
+        """Validated ledger rows: ``table=quarantine`` and ``table=clean`` partitions."""
+        return f"{self.root}/checked"
 
 
 # ---------------------------------------------------------------------------
