@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.delinquency import DPD_BUCKETS, dpd_bucket, dpd_flag
-from ..functions.delinquency import installments_missed
+from ..functions.delinquency import exact_installments_missed, installments_missed
 from ..functions.text import customer_key, read_date, read_decimal, read_float
 
 _D = 30
@@ -181,9 +181,7 @@ def float_overcount_check(ledger: DataFrame) -> DataFrame:
         & (F.col("_due_f") > 0)
         & F.col("_over_f").isNotNull()
     )
-    whole = F.expr("_over_x div _due_x")
-    remainder = F.col("_over_x") - whole * F.col("_due_x")
-    exact = (whole + F.when(remainder > 0, 1).otherwise(0)).try_cast("int")
+    exact = exact_installments_missed("_over_x", "_due_x")
     return (
         rows.withColumns(
             {

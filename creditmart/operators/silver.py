@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DecimalType, NumericType
+
+from ..schemas import TYPE_MAP
 
 from ..functions.delinquency import (
     days_past_due,
+    exact_installments_missed,
     first_missed_date,
     installments_missed,
     months_on_book,
@@ -39,12 +42,17 @@ def derive_delinquency(typed: DataFrame) -> DataFrame:
     from the raw typed amounts (NULL when nothing or NULL is due), then every
     numeric NULL becomes 0, then the first missed date and the days past due
     are derived.  Hence arrears with nothing due give a NULL ``dpd``, and a
-    NULL installment index gives ``mob`` 0.
+    NULL installment index gives ``mob`` 0.  With decimal amounts the count
+    is the exact ceiling; with float amounts it is the ceiling of the double
+    quotient of the floats.
     """
+    exact = all(isinstance(typed.schema[c].dataType, DecimalType) for c in ("overdue_amt", "due_amt"))
     df = typed.withColumns(
         {
             "mob": months_on_book("installment_num"),
-            "installments_missed": installments_missed("overdue_amt", "due_amt"),
+            "installments_missed": exact_installments_missed()
+            if exact
+            else installments_missed("overdue_amt", "due_amt"),
         }
     )
     df = fill_numeric_nulls(df)
@@ -52,6 +60,10 @@ def derive_delinquency(typed: DataFrame) -> DataFrame:
     return df.withColumn("dpd", days_past_due("overdue_amt", "snapshot_date", "first_missed_date"))
 
 
-def silver_rows(bronze: DataFrame) -> DataFrame:
-    """Silver rows of bronze rows: enforce the type map, then derive delinquency."""
-    return derive_delinquency(enforce_schema(bronze))
+def silver_rows(bronze: DataFrame, type_map: dict[str, str] = TYPE_MAP) -> DataFrame:
+    """Silver rows of bronze rows: enforce the type map, then derive delinquency.
+
+    The default map types amounts as 32-bit floats; ``DECIMAL_TYPE_MAP``
+    types them as ``decimal(18,2)``.
+    """
+    return derive_delinquency(enforce_schema(bronze, type_map))

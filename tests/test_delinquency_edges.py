@@ -77,3 +77,21 @@ def test_same_results_with_ansi_off(spark, derived):
         spark.conf.set("spark.sql.ansi.enabled", old)
     first, _ = derived
     assert again == {k: (r.mob, r.installments_missed, r.first_missed_date, r.dpd) for k, r in first.items()}
+
+
+def test_decimal_amounts_count_exactly(spark):
+    from creditmart.schemas import DECIMAL_TYPE_MAP
+
+    # Made-up rows: exact multiples that 32-bit floats overcount, and negatives.
+    rows = [
+        ("a", "C1", "2023-01-01", "10", "6", "1000", "333.33", "0", "999.99", "0", "2023-07-01", None, 1),
+        ("b", "C1", "2023-01-01", "10", "6", "1000", "100", "0", "250", "0", "2023-07-01", None, 1),
+        ("c", "C1", "2023-01-01", "10", "6", "1000", "100", "0", "-250", "0", "2023-07-01", None, 1),
+        ("d", "C1", "2023-01-01", "10", "6", "1000", "0", "0", "250", "0", "2023-07-01", None, 1),
+    ]
+    bronze = spark.createDataFrame(rows, LEDGER_SCHEMA)
+    bronze = bronze.withColumn("snapshot_date", bronze["snapshot_date"].cast("date"))
+    exact = {r.loan_id: (r.installments_missed, r.dpd) for r in silver_rows(bronze, DECIMAL_TYPE_MAP).collect()}
+    floats = {r.loan_id: r.installments_missed for r in silver_rows(bronze).collect()}
+    assert exact == {"a": (3, 91), "b": (3, 91), "c": (-2, 0), "d": (0, None)}
+    assert floats["a"] == 4
