@@ -72,14 +72,17 @@ def _mart(spark: SparkSession, name: str) -> Mart:
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the 2024-03-01 ledger rows into a fresh bronze store; return them as stored."""
     return layers.bronze_ingest(spark, read_ledger(spark, data_dir), _mart(spark, "bronze"), RUN_DATE)
 
 
 def incremental_snapshot_ingest(spark: SparkSession, data_dir: str, snapshot_date: str = "2023-03-15") -> DataFrame:
+    """Land one caller-given date (any day of the month) into bronze; return its rows."""
     return layers.bronze_ingest(spark, read_ledger(spark, data_dir), _mart(spark, "incremental"), snapshot_date)
 
 
 def silver_loan_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land one date into bronze, type and derive it into silver; return its silver rows."""
     mart = _mart(spark, "silver")
     d = date.fromisoformat(RUN_DATE)
     layers.write_bronze(spark, read_ledger(spark, data_dir), mart, [d])
@@ -87,6 +90,7 @@ def silver_loan_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build bronze and silver for one date and publish its 30dpd_6mob labels; return them."""
     mart = _mart(spark, "gold")
     d = date.fromisoformat(RUN_DATE)
     layers.write_bronze(spark, read_ledger(spark, data_dir), mart, [d])
@@ -101,16 +105,19 @@ def _backfilled(spark: SparkSession, data_dir: str, name: str) -> Mart:
 
 
 def medallion_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill bronze, silver and gold over the 24 month starts; return the label store."""
     mart = _mart(spark, "backfill")
     return layers.medallion_backfill(spark, read_ledger(spark, data_dir), mart, START, END, DPD, MOB)
 
 
 def store_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every row of the label store a default backfill writes."""
     mart = _backfilled(spark, data_dir, "count")
     return read_gold(spark, mart).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def store_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """First page of the label store, in a repeatable order."""
     mart = _backfilled(spark, data_dir, "preview")
     return (
         read_gold(spark, mart)
@@ -120,11 +127,13 @@ def store_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def store_scan_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every silver snapshot a default backfill writes, as one table."""
     mart = _backfilled(spark, data_dir, "scan")
     return read_silver(spark, mart)
 
 
 def snapshot_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each layer loaded per calendar date during a backfill, zeros included."""
     mart = _mart(spark, "audit")
     run_id = "backfill"
     layers.run_layers(spark, read_ledger(spark, data_dir), mart, month_starts(START, END), DPD, MOB, run_id=run_id)
@@ -134,12 +143,14 @@ def snapshot_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the month-start bronze as partitioned CSV and read all of it back."""
     mart = _mart(spark, "bronze-csv")
     layers.write_bronze(spark, read_ledger(spark, data_dir), mart, month_starts(START, END))
     return layers.read_bronze(spark, mart)
 
 
 def multi_definition_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every active label definition over the month starts in one write."""
     mart = _mart(spark, "definitions")
     dates = month_starts(START, END)
     layers.run_layers(spark, read_ledger(spark, data_dir), mart, dates, layers=["bronze_ingest", "silver_loan_daily"])
@@ -148,6 +159,7 @@ def multi_definition_label_store(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def label_store_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One definition's labels over a date range, read from the multi-definition store."""
     mart = _mart(spark, "store-read")
     dates = month_starts(START, END)
     layers.run_layers(spark, read_ledger(spark, data_dir), mart, dates, layers=["bronze_ingest", "silver_loan_daily"])
@@ -157,16 +169,19 @@ def label_store_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_restart_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months each layer still needs to run, from the run log."""
     return restart.backfill_restart_plan(read_job_runs(spark, data_dir), START, END, LABEL_DEF)
 
 
 def silver_restatement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all landed files into a current silver table: one row per loan snapshot."""
     path = new_workspace(spark, "current-silver")
     merge_ledger_files(spark, read_ledger(spark, data_dir), read_batches(spark, data_dir), path)
     return read_current_silver(spark, path).select(*SILVER_COLUMNS)
 
 
 def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate raw rows; write quarantine and clean tables; return the quarantined rows."""
     mart = _mart(spark, "quarantine")
     quality.write_checked_ledger(read_ledger(spark, data_dir), mart.checked)
     return quality.read_checked_ledger(spark, mart.checked, "quarantine")
@@ -177,58 +192,72 @@ def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole raw ledger with the source columns cast by name."""
     return _enforce_schema(read_ledger(spark, data_dir))
 
 
 def ledger_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw ledger rows with their number of copies."""
     return versions.exact_dedup(read_ledger(spark, data_dir))
 
 
 def ledger_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row of the latest received file for every loan snapshot."""
     return versions.latest_version(read_ledger(spark, data_dir), read_batches(spark, data_dir))
 
 
 def conflicting_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan snapshots delivered in differing versions, with the columns that differ."""
     return versions.conflicting_restatements(read_ledger(spark, data_dir))
 
 
 def cast_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and unreadable values per typed source column."""
     return quality.cast_failure_summary(read_ledger(spark, data_dir))
 
 
 def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared versus arrived rows per landing file."""
     return quality.batch_reconciliation(read_ledger(spark, data_dir), read_batches(spark, data_dir))
 
 
 def late_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files received more than a week after their snapshot date."""
     return quality.late_batch_report(read_ledger(spark, data_dir), read_batches(spark, data_dir))
 
 
 def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger volume on each month start of the calendar, empty dates flagged."""
     return quality.snapshot_coverage(read_ledger(spark, data_dir), month_spine(spark, START, END))
 
 
 def skipped_snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger dates that a month-start backfill never loads."""
     return quality.skipped_snapshot_dates(read_ledger(spark, data_dir))
 
 
 def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged run's date argument checked as the command line checks it."""
     return quality.run_request_validation(read_job_runs(spark, data_dir))
 
 
 def run_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run counts by status and run times per job."""
     return quality.run_duration_stats(read_job_runs(spark, data_dir))
 
 
 def loan_panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing monthly snapshots inside each loan's history."""
     return portfolio.loan_panel_gaps(ledger_latest_version(spark, data_dir))
 
 
 def float_overcount_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose missed-installment count differs between float and exact amounts."""
     return portfolio.float_overcount_check(read_ledger(spark, data_dir))
 
 
 def null_dpd_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows in arrears with no derivable days past due."""
     ledger = read_ledger(spark, data_dir)
     snap = versions.with_read_snapshot_date(ledger)
     every_date = snap.where(F.col("_snapshot").isNotNull()).withColumn("snapshot_date", F.col("_snapshot")).drop("_snapshot")
@@ -240,70 +269,87 @@ def null_dpd_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio totals per snapshot date."""
     return portfolio.portfolio_monthly_summary(panel(spark, data_dir))
 
 
 def customer_exposure_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, balance, arrears and worst dpd per customer and date."""
     return portfolio.customer_exposure_by_snapshot(panel(spark, data_dir))
 
 
 def top_customers_by_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the most arrears on each month start."""
     return portfolio.top_customers_by_overdue(customer_exposure_by_snapshot(spark, data_dir))
 
 
 def dpd_bucket_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, balances and arrears per date and dpd bucket."""
     return portfolio.dpd_bucket_distribution(panel(spark, data_dir))
 
 
 def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-month transitions between dpd buckets."""
     return portfolio.roll_rate_matrix(panel(spark, data_dir))
 
 
 def roll_rate_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest bucket mix projected six months ahead with pooled roll rates."""
     return portfolio.roll_rate_projection(panel(spark, data_dir))
 
 
 def vintage_bad_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad rate by origination month and months on book."""
     return portfolio.vintage_bad_rate(panel(spark, data_dir))
 
 
 def first_bad_mob(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loan: the first month on book at 30+ dpd, and the worst dpd."""
     return portfolio.first_bad_mob(panel(spark, data_dir))
 
 
 def cure_rate_by_mob(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of 30+ dpd loans below 30 dpd at their next observed month."""
     return portfolio.cure_rate_by_mob(panel(spark, data_dir))
 
 
 def delinquency_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive monthly snapshots at 30+ dpd, per loan."""
     return portfolio.delinquency_streaks(panel(spark, data_dir))
 
 
 def loan_lifecycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per loan over its observed history."""
     return portfolio.loan_lifecycle_summary(panel(spark, data_dir))
 
 
 def early_exit_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans whose history stops before the final installment while the extract went on."""
     return portfolio.early_exit_loans(panel(spark, data_dir))
 
 
 def loan_history(spark: SparkSession, data_dir: str, loan_id: str = "LN000000001") -> DataFrame:
+    """Full current history of one loan, oldest first."""
     return portfolio.loan_history(panel(spark, data_dir), loan_id)
 
 
 def approx_distinct_customers_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per snapshot date."""
     return approx.approx_distinct_customers_by_snapshot(panel(spark, data_dir))
 
 
 def approx_dpd_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate dpd median, p90 and p99 of delinquent loans per month start."""
     return approx.approx_dpd_percentiles(panel(spark, data_dir))
 
 
 def approx_top_customers_by_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers holding at least 1 % of all arrears."""
     return approx.top_customers_by_share_of_overdue(panel(spark, data_dir))
 
 
 def sampled_loan_audit(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Every row of a repeatable 1 % sample of whole loans."""
     return approx.sample_loans(panel(spark, data_dir), fraction, seed)
 
 
@@ -312,38 +358,46 @@ def sampled_loan_audit(spark: SparkSession, data_dir: str, fraction: float = 0.0
 
 
 def bad_rate_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delinquency curve of the loans started before 2024 by months on book."""
     return portfolio.bad_rate_curve(month_start_silver(spark, data_dir), DPD, COHORT_CUTOFF)
 
 
 def final_installment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome at the tenth installment for every loan of the cohort."""
     return portfolio.final_installment_outcomes(month_start_silver(spark, data_dir), 10, DPD, COHORT_CUTOFF)
 
 
 def near_threshold_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels kept at 0 only because a missed month was short."""
     return portfolio.near_threshold_labels(month_start_silver(spark, data_dir), DPD, MOB)
 
 
 def label_prevalence_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of bad labels per definition and date."""
     return label_analysis.label_prevalence_by_snapshot(month_start_label_store(spark, data_dir))
 
 
 def customer_label_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled and bad loans per customer and definition."""
     return label_analysis.customer_label_rollup(month_start_label_store(spark, data_dir))
 
 
 def label_definition_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two label definitions agree on a loan."""
     defs = active_label_definitions(read_label_definitions(spark, data_dir))
     names = [r["label_def"] for r in defs.select("label_def").distinct().collect()]
     return label_analysis.label_definition_agreement(month_start_label_store(spark, data_dir), names)
 
 
 def restatement_label_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that change when restated files replace delivered ones."""
     delivered = label_rows(month_start_silver(spark, data_dir), DPD, MOB)
     current = label_rows(panel(spark, data_dir).where(portfolio.is_month_start()), DPD, MOB)
     return label_analysis.restatement_label_impact(delivered, current)
 
 
 def labels_as_of_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label store computable from the files received by 2024-09-01."""
     as_of = datetime(2024, 9, 1, tzinfo=timezone.utc)
     return label_analysis.labels_as_of_receipt(
         read_ledger(spark, data_dir), read_batches(spark, data_dir), as_of, DPD, MOB
@@ -352,14 +406,17 @@ def labels_as_of_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_late_batch_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted and dropped rows per date under a 35-day per-file watermark."""
     from ..streaming.ledger_stream import late_file_watermark_counts
 
     return late_file_watermark_counts(read_ledger(spark, data_dir), read_batches(spark, data_dir), 35)
 
 
 def label_coverage_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each origination month has matured into labels."""
     return portfolio.label_coverage_by_vintage(panel(spark, data_dir), DPD, MOB)
 
 
 def arrears_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concentration of arrears across customers per snapshot date."""
     return portfolio.arrears_concentration(customer_exposure_by_snapshot(spark, data_dir))
