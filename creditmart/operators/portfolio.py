@@ -526,3 +526,41 @@ def arrears_concentration(exposure: DataFrame) -> DataFrame:
         (F.col("_largest") / F.col("overdue")).alias("largest_share"),
         (F.col("_squares") / (F.col("overdue") * F.col("overdue"))).alias("hhi"),
     )
+
+
+def roll_rate_by_customer_segment(panel: DataFrame, heavy_share: float = 0.05) -> DataFrame:
+    """Pooled bucket transitions for heavy customers versus the rest.
+
+    A customer is heavy when it holds at least ``heavy_share`` of all panel
+    rows (such as a partner platform).  At most ``1 / heavy_share`` customers
+    can qualify, so the heavy list has a proven size bound and is broadcast;
+    per-customer row counts are aggregated map-side first.  One row per
+    (segment, from_bucket, to_bucket) with pooled pairs and the share of the
+    segment's pairs leaving ``from_bucket``.
+    """
+    keyed = panel.withColumn("_customer", customer_key("Customer_ID"))
+    total = keyed.agg(F.count(F.lit(1))).scalar()
+    heavy = (
+        keyed.groupBy("_customer")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where((F.col("_rows") >= total * F.lit(heavy_share)) & F.col("_customer").isNotNull())
+        .select("_customer", F.lit("heavy").alias("segment"))
+    )
+    tagged = keyed.join(F.broadcast(heavy), "_customer", "left").withColumn(
+        "segment", F.coalesce("segment", F.lit("other"))
+    )
+    frm = tagged.select(
+        "loan_id",
+        "segment",
+        F.add_months(F.col("snapshot_date"), 1).alias("snapshot_date"),
+        dpd_bucket("dpd").alias("from_bucket"),
+    )
+    to = panel.select("loan_id", "snapshot_date", dpd_bucket("dpd").alias("to_bucket"))
+    counts = (
+        frm.join(to, ["loan_id", "snapshot_date"])
+        .groupBy("segment", "from_bucket", "to_bucket")
+        .agg(F.count(F.lit(1)).alias("loans"))
+    )
+    return counts.withColumn(
+        "share", F.col("loans") / F.sum("loans").over(Window.partitionBy("segment", "from_bucket"))
+    )

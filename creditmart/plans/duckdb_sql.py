@@ -449,3 +449,13 @@ owing AS (SELECT * FROM exposure WHERE overdue > 0 AND customer_id IS NOT NULL)
 SELECT snapshot_date, CAST(count(*) AS BIGINT) AS customers_in_arrears, sum(overdue) AS overdue,
   max(overdue) / sum(overdue) AS largest_share, sum(overdue * overdue) / (sum(overdue) * sum(overdue)) AS hhi
 FROM owing GROUP BY snapshot_date"""
+ORACLES["roll_rate_by_customer_segment"] = f"""WITH {PANEL_CTES},
+k AS (SELECT *, {customer_key()} AS cust FROM panel),
+heavy AS (SELECT cust FROM k WHERE cust IS NOT NULL GROUP BY cust HAVING count(*) >= (SELECT count(*) FROM k) * 0.05),
+b AS (SELECT k.loan_id, k.snapshot_date, CASE WHEN h.cust IS NOT NULL THEN 'heavy' ELSE 'other' END AS segment,
+  {_BUCKET} AS bucket FROM k LEFT JOIN heavy h ON h.cust = k.cust),
+pairs AS (SELECT f.segment, f.bucket AS from_bucket, t.bucket AS to_bucket
+  FROM b f JOIN b t ON t.loan_id = f.loan_id AND t.snapshot_date = CAST(f.snapshot_date + INTERVAL 1 MONTH AS DATE)),
+c AS (SELECT segment, from_bucket, to_bucket, count(*) AS loans FROM pairs GROUP BY 1, 2, 3)
+SELECT segment, from_bucket, to_bucket, CAST(loans AS BIGINT) AS loans,
+  loans / sum(loans) OVER (PARTITION BY segment, from_bucket) AS share FROM c"""

@@ -420,3 +420,8 @@ def label_coverage_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrears_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concentration of arrears across customers per snapshot date."""
     return portfolio.arrears_concentration(customer_exposure_by_snapshot(spark, data_dir))
+
+
+def roll_rate_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled roll rates of heavy customers (5 % of rows or more) versus the rest."""
+    return portfolio.roll_rate_by_customer_segment(panel(spark, data_dir), 0.05)
