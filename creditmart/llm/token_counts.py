@@ -22,14 +22,13 @@ from tokenizers import Tokenizer
 
 from .text import slices, words
 
-#: Words a task remembers before it starts anew.
+#: Words a Python worker remembers before it starts anew.
 REMEMBERED = 1_000_000
 #: How the tokenizer cuts lower-case text into pre-tokens.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
 
 
-@cache
 def _tokenizer(path: str) -> tuple[Tokenizer, frozenset[str]]:
     """The tokenizer, and the pre-tokens that it encodes as one token."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
@@ -83,6 +82,12 @@ class Counter:
         return totals[of_text[1:]] - totals[of_text[:-1]]
 
 
+@cache
+def counter_of(path: str) -> Counter:
+    """The worker's counter: what it learns in one task serves the next."""
+    return Counter(path)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Size of every text in bytes and tokens, and whether it exceeds ``limit`` tokens.
 
@@ -96,7 +101,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, id_col: str
     kind = rows.schema["id"].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(tokenizer)
+        counter = counter_of(tokenizer)
         for part in slices(batches):
             sizes = pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64())
             tokens = pa.array(counter.count(part.column("text")))

@@ -44,8 +44,8 @@ from .text import chunks, slices
 
 SHARD_BYTES = 4 << 20
 SHARD_DOCS = 1 << 14
-#: Chunks a task remembers before it starts anew.
-REMEMBERED = 400_000
+#: Chunks a Python worker remembers before it starts anew.
+REMEMBERED = 600_000
 #: White space other than U+0009 to U+000D and space: a text with it isn't cut into chunks.
 OTHER_SPACE = "[\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
 
@@ -58,12 +58,6 @@ SCHEMA = T.StructType(
 )
 
 
-@cache
-def _tokenizer(path: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
-    return Tokenizer.from_file(path)
-
-
 class Encoder:
     """Encodes texts, and runs the tokenizer once for each different chunk.
 
@@ -72,7 +66,8 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        self.tokenizer = _tokenizer(path)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
+        self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
         self.known: dict[bytes, bytes] = {}
 
@@ -102,6 +97,12 @@ class Encoder:
         return pa.array([next(whole if x else rest) for x in odd], pa.large_binary())
 
 
+@cache
+def encoder_of(path: str) -> Encoder:
+    """The worker's encoder: what it learns in one task serves the next."""
+    return Encoder(path)
+
+
 def _shard(keys: list[int | None], ids: list[bytes], width: int, before: int, shard: int) -> dict:
     unkeyed = sum(k is None for k in keys)
     own = np.array([0 if k is None else k for k in keys], "<i8")
@@ -129,7 +130,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, key_co
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, before = Encoder(tokenizer), 0, 0
+        encoder, shard, before = encoder_of(tokenizer), 0, 0
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
         keys: list[int | None] = []
         ids: list[bytes] = []
