@@ -57,8 +57,9 @@ def _quotas(lengths: pd.DataFrame) -> pd.DataFrame:
     share = n * (rest / total if total else 0.0)
     extra = share.astype(int)
     left = rest - int((extra * size).sum())
-    for i in (extra - share).argsort(kind="stable"):  # one more where rounding down took most, while it fits
-        if extra[i] < n[i] and 0 < size[i] <= left:
+    room = 4 * int(size.max())  # left to the exact fill, which needs some choice
+    for i in (extra - share).argsort(kind="stable"):  # one more where rounding down took most
+        if extra[i] < n[i] and size[i] and left - size[i] >= room:
             extra[i] += 1
             left -= int(size[i])
     found = exact_fill(max(left, 0), dict(zip(size.tolist(), (n - extra).tolist(), strict=True)))

@@ -79,7 +79,9 @@ def _mentions(text: str, base: list[tuple[int, int, int]]) -> list[dict]:
     out = []
     for a, b, kind in places:
         left, right = text[max(0, a - 80) : a].lower().split()[-2:], text[b : b + 40].lower().split()[:1]
-        contexts = [" ".join(left) + " _"] * (len(left) == 2) + [f"{left[-1]} _ {right[0]}"] * bool(left and right)
+        contexts = [" ".join(left) + " _"] if len(left) == 2 else []
+        if left and right:
+            contexts.append(f"{left[-1]} _ {right[0]}")
         out.append({"start": a, "end": b, "value": text[a:b], "seed": kind, "fits": _fits(text[a:b]), "contexts": contexts})
     return out
 
@@ -95,7 +97,7 @@ def _discovered(mentions: DataFrame) -> DataFrame:
         tied = links.where("kind is not null").groupBy("context", "kind").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= SUPPORT)
         patterns = tied.join(total, "context").withColumn("confidence", F.col("n") / F.col("all")).where(F.col("confidence") >= CONFIDENCE)
         fresh = places.join(known, "value", "left_anti").join(patterns, "context").where(F.array_contains("fits", F.col("kind")))
-        fresh = fresh.groupBy("value").agg(F.max(F.struct(F.col("confidence"), F.col("n"), -F.col("kind"))).alias("best"), F.max_by("kind", F.struct("confidence", "n", -F.col("kind"))).alias("kind"))
+        fresh = fresh.groupBy("value").agg(F.max_by("kind", F.struct("confidence", "n", -F.col("kind"))).alias("kind"))
         fresh = stored(fresh.select("value", "kind"), "discovered")
         if fresh.isEmpty():
             break
@@ -138,5 +140,6 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     own = found.where(F.exists("mentions", lambda x: x["seed"].isNull())).select("id", F.inline("mentions")).where("seed is null")
     more = own.join(values, "value").groupBy("id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more"))
     everything = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(span))))
-    counts = [F.size(F.filter("base", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
+    found_kinds = F.transform("base", lambda x: x["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(found_kinds, i))).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
     return found.join(more, "id", "left").select(F.col("id").alias(id_col), *counts, _listed(F.col("base")).alias("base"), _listed(everything).alias("spans"))

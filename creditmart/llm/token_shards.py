@@ -116,7 +116,7 @@ def _shard(keys: list[int | None], ids: list[bytes], width: int, before: int, sh
         "part": TaskContext.get().partitionId(), "shard": shard, "before": before, "n_docs": len(keys), "n_ids": int(ends[-1]), "width": width,
         "first_key": int(distinct[0]) if len(distinct) else None, "last_key": int(distinct[-1]) if len(distinct) else None, "unkeyed": unkeyed,
         "keys": own.tobytes(), "ends": ends.tobytes(), "shifts": shifts.tobytes(), "slots": slots.tobytes(), "ids": b"".join(ids),
-    }
+    }
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, key_col: str = "doc_id", text_col: str = "text") -> None:

@@ -140,7 +140,17 @@ def train(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col
                 own.append(sorted({x for word in set((text or "").split()) for x in features(word)}))
             yield pa.RecordBatch.from_arrays([part.column("id").cast(pa.int64()), part.column("label"), pa.array(own, pa.list_(pa.string()))], ["id", "label", "features"])
 
-    # The sample is bounded, so it can be sent to every executor.
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Fit in one task: the sample is bounded. The weight without a feature is the bias."""
+        own, labels = [], []
+        for batch in batches:
+            own += map(set, batch.column("features").to_pylist())
+            labels += batch.column("label").to_pylist()
+        model = fit(own, np.array(labels, float), **how)
+        weights = [*model.weights.items(), (None, model.bias)]
+        yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in weights], pa.string()), pa.array([w for _, w in weights], pa.float64())], ["feature", "weight"])
+
+    # For the same reason it can be sent to every executor.
     rows = texts.join(F.broadcast(chosen), "id").mapInArrow(cut, "id long, label int, features array<string>").persist()
     try:
         total = rows.agg(F.count("*").alias("n"), F.avg("label").alias("rate")).first()
@@ -152,10 +162,12 @@ def train(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col
         best = {x["feature"] for x in tied.where("n >= 3 and tie >= 4").orderBy(F.desc("tie"), "feature").limit(FEATURES).collect()}
         best |= {f"={x}" for x in IDENTITY}
         useful = F.filter("features", lambda x: x.isin(*sorted(best)))
-        sample_rows = rows.select("id", "label", useful.alias("features")).orderBy("id").toPandas()
+        bounded = rows.select("id", "label", useful.alias("features")).coalesce(1).sortWithinPartitions("id")
+        fitted = bounded.mapInArrow(learn, "feature string, weight double").collect()
     finally:
         rows.unpersist()
-    return fit([set(x) for x in sample_rows["features"]], sample_rows["label"].to_numpy(float), **how)
+    weights = {x["feature"]: x["weight"] for x in fitted}
+    return Model(weights, weights.pop(None, 0.0))
 
 
 def score(docs: DataFrame, model: Model, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
