@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_ISO_DATE = re.compile(r"\d{4}-\d{2}-\d{2}")
+_ISO_DATE = re.compile("[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
 class InvalidRunDate(ValueError):
@@ -41,12 +41,8 @@ def month_starts(start: str | date, end: str | date) -> list[date]:
     partitions they own; it has one entry per month, never per data row.
     """
     s, e = as_date(start), as_date(end)
-    out: list[date] = []
-    y, m = s.year, s.month
-    while date(y, m, 1) <= e:
-        out.append(date(y, m, 1))
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
+    months = range(12 * s.year + s.month - 1, 12 * e.year + e.month)
+    return [date(m // 12, m % 12 + 1, 1) for m in months]
 
 
 def month_spine(spark: SparkSession, start: str | date, end: str | date) -> DataFrame:

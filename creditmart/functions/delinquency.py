@@ -56,9 +56,12 @@ def first_missed_date(
     snapshot_date: str | Column = "snapshot_date",
     missed: str | Column = "installments_missed",
 ) -> Column:
-    """Snapshot date less the missed installments in calendar months, if any."""
-    missed = _col(missed)
-    return F.when(missed > 0, F.add_months(_col(snapshot_date), -missed))
+    """Snapshot date less the missed installments in calendar months, if any.
+
+    NULL when that is before year 1, as with a due amount of a cent by mistake.
+    """
+    missed, snapshot = _col(missed), _col(snapshot_date)
+    return F.when((missed > 0) & (missed < 12 * F.year(snapshot)), F.add_months(snapshot, -missed))
 
 
 def days_past_due(

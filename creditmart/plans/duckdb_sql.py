@@ -391,7 +391,7 @@ SELECT customer_id, overdue_estimate, overdue_estimate / (SELECT sum(o) FROM p)
 WHERE overdue_estimate / (SELECT sum(o) FROM p) >= 0.01"""
 ORACLES["restatement_label_impact"] = f"""WITH {MONTH_SILVER_CTES}, {PANEL_CTES},
 d AS (SELECT loan_id, snapshot_date, max(label) AS label FROM ({_labels('msilver')}) GROUP BY 1, 2),
-c AS (SELECT loan_id, snapshot_date, max(label) AS label FROM ({_labels('panel')}) WHERE day(snapshot_date) = 1 GROUP BY 1, 2)
+c AS (SELECT loan_id, snapshot_date, max(label) AS label FROM ({_labels('panel')}) WHERE day(snapshot_date) = 1 AND snapshot_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-01' GROUP BY 1, 2)
 SELECT COALESCE(d.loan_id, c.loan_id) AS loan_id, COALESCE(d.snapshot_date, c.snapshot_date) AS snapshot_date,
   d.label AS delivered_label, c.label AS current_label
 FROM d FULL OUTER JOIN c ON d.loan_id = c.loan_id AND d.snapshot_date = c.snapshot_date

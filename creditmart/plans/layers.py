@@ -46,7 +46,7 @@ def _run_id(run_id: str | None) -> str:
 
 
 def _utcnow() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 def _record(spark: SparkSession, mart: Mart, audit: list | None, rows: list[tuple]) -> None:

@@ -392,7 +392,7 @@ def label_definition_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def restatement_label_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that change when restated files replace delivered ones."""
     delivered = label_rows(month_start_silver(spark, data_dir), DPD, MOB)
-    current = label_rows(panel(spark, data_dir).where(portfolio.is_month_start()), DPD, MOB)
+    current = label_rows(panel(spark, data_dir).where(F.col("snapshot_date").isin(month_starts(START, END))), DPD, MOB)
     return label_analysis.restatement_label_impact(delivered, current)
 
 

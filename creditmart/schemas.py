@@ -51,8 +51,6 @@ AMOUNT_COLUMNS = ["loan_amt", "due_amt", "paid_amt", "overdue_amt", "balance"]
 # The same map with exact amounts, for users who want missed installments
 # counted without 32-bit float rounding.
 DECIMAL_TYPE_MAP = {c: ("decimal(18,2)" if c in AMOUNT_COLUMNS else t) for c, t in TYPE_MAP.items()}
-INTEGER_COLUMNS = ["tenure", "installment_num"]
-DATE_COLUMNS = ["loan_start_date", "snapshot_date"]
 
 DERIVED_COLUMNS = ["mob", "installments_missed", "first_missed_date", "dpd"]
 

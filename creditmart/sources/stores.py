@@ -273,7 +273,7 @@ def read_gold(
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 def audit_rows(
@@ -289,18 +289,6 @@ def write_audit(spark: SparkSession, mart: Mart, rows: list[tuple]) -> None:
         spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(mart.audit)
 
 
-def append_audit(
-    spark: SparkSession,
-    mart: Mart,
-    run_id: str,
-    layer: str,
-    counts: Mapping[date, int],
-    label_def: str | None = None,
-) -> None:
-    """Record the rows a layer loaded per date (zeros included)."""
-    write_audit(spark, mart, audit_rows(run_id, layer, counts, label_def))
-
-
 def read_audit(spark: SparkSession, mart: Mart) -> DataFrame:
     return _read_or_empty(spark, mart.audit, AUDIT_SCHEMA, "parquet")
 
