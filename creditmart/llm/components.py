@@ -50,4 +50,4 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
                 links.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
             )
         before = state
-        links = stored(_lower_neighbours(_lowest_neighbours(links).distinct()).distinct(), "links")
+        links = stored(_lower_neighbours(_lowest_neighbours(links)).distinct(), "links")
