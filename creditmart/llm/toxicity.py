@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +39,13 @@ FEATURES = 4_000
 TRIMMED = ".,;:!?\"'()[]{}<>*_-|"
 
 
-def features(word: str) -> list[str]:
+@lru_cache(maxsize=500_000)
+def features(word: str) -> tuple[str, ...]:
     """A word's features: itself, and its beginnings unless it is an identity term."""
     word = word.lower().strip(TRIMMED)
     if word in IDENTITY:
-        return [f"={word}"]
-    return [f"={word}", *(f"{word[:n]}~" for n in BEGINNINGS if len(word) >= n)] if word else []
+        return (f"={word}",)
+    return (f"={word}", *(f"{word[:n]}~" for n in BEGINNINGS if len(word) >= n)) if word else ()
 
 
 @dataclass
@@ -99,11 +101,15 @@ def fit(texts: list[set[str]], labels: np.ndarray, swap_penalty: float = 10.0, s
     names = sorted(set().union(*texts, *other))
     number = {x: i for i, x in enumerate(names)}
 
-    def matrix(rows: list[set[str]]) -> tuple[np.ndarray, np.ndarray]:
-        own = [(i, number[x]) for i, row in enumerate(rows) for x in sorted(row)]
-        return tuple(np.array(own, np.int64).reshape(-1, 2).T)
+    def entries(rows: list[set[str]]) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        columns = np.fromiter((number[x] for own in rows for x in sorted(own)), np.int64, sizes.sum())
+        return np.repeat(np.arange(len(rows)), sizes), columns
 
-    (row, column), (row2, column2) = matrix(texts), matrix(other)
+    row, column = entries(texts)
+    # All that a swap doesn't touch cancels out of the change, so only the terms lost and gained are summed.
+    lost_row, lost = entries([x - y for x, y in zip(texts, other, strict=True)])
+    gained_row, gained = entries([y - x for x, y in zip(texts, other, strict=True)])
     n, w = len(texts), np.zeros(len(names) + 1)
     rate = np.clip(labels.mean(), 1 / (n + 2), 1 - 1 / (n + 2))
     w[-1] = np.log(rate / (1 - rate))
@@ -111,12 +117,13 @@ def fit(texts: list[set[str]], labels: np.ndarray, swap_penalty: float = 10.0, s
     momentum = np.zeros(len(w))
     for step in range(1, rounds + 1):
         score = np.bincount(row, w[column], n) + w[-1]
-        change = score - np.bincount(row2, w[column2], n) - w[-1]
+        change = np.bincount(lost_row, w[lost], n) - np.bincount(gained_row, w[gained], n)
         error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) / n
         pull = 2 * swap_penalty * change / n
         slope = shrink * w
         slope[-1] = error.sum()
-        slope[:-1] += np.bincount(column, (error + pull)[row], len(names)) - np.bincount(column2, pull[row2], len(names))
+        slope[:-1] += np.bincount(column, error[row], len(names))
+        slope[:-1] += np.bincount(lost, pull[lost_row], len(names)) - np.bincount(gained, pull[gained_row], len(names))
         momentum = 0.9 * momentum + 0.1 * slope
         speed = 0.99 * speed + 0.01 * slope**2
         w -= 0.1 * (momentum / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-8)
@@ -161,8 +168,18 @@ def train(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col
         tied = rows.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(n.alias("n"), tie.alias("tie"))
         best = {x["feature"] for x in tied.where("n >= 3 and tie >= 4").orderBy(F.desc("tie"), "feature").limit(FEATURES).collect()}
         best |= {f"={x}" for x in IDENTITY}
-        useful = F.filter("features", lambda x: x.isin(*sorted(best)))
-        bounded = rows.select("id", "label", useful.alias("features")).coalesce(1).sortWithinPartitions("id")
+        useful = pa.array(sorted(best))
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lists = batch.column("features")
+                own, ends = lists.flatten(), lists.offsets.to_numpy()
+                fits = pc.is_in(own, value_set=useful)
+                places = np.append(0, np.cumsum(fits.to_numpy(zero_copy_only=False))).astype(np.int32)
+                kept = pa.ListArray.from_arrays(pa.array(places[ends - ends[0]]), own.filter(fits))
+                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), kept], ["id", "label", "features"])
+
+        bounded = rows.mapInArrow(keep, rows.schema).repartition(1).sortWithinPartitions("id")
         fitted = bounded.mapInArrow(learn, "feature string, weight double").collect()
     finally:
         rows.unpersist()
