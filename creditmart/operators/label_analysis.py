@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.delinquency import default_label, label_definition_name
@@ -129,3 +129,29 @@ def labels_as_of_receipt(
         "snapshot_date",
         "received_at",
     )
+
+
+def label_store_backtest(panel: DataFrame, definitions: DataFrame, dates: list[date]) -> DataFrame:
+    """How many loans labelled bad on ``dates`` were still bad when next seen, by definition and vintage.
+
+    ``definitions`` (``label_def``, ``dpd``, ``mob``) is a configuration table.
+    The vintage is the month of the loan's start; loans without one are left
+    out.  A loan not seen again counts as labelled but not as observed.
+    """
+    by_date = Window.partitionBy("loan_id").orderBy("snapshot_date")
+    seen = panel.select(
+        "mob",
+        "snapshot_date",
+        F.trunc("loan_start_date", "month").alias("vintage"),
+        F.col("dpd").alias("_dpd"),
+        F.lead("snapshot_date").over(by_date).isNotNull().alias("_observed"),
+        F.lead("dpd").over(by_date).alias("_next_dpd"),
+    ).where(F.col("snapshot_date").isin(dates) & F.col("vintage").isNotNull())
+    bad = seen.join(F.broadcast(definitions), "mob").where(F.col("_dpd") >= F.col("dpd"))
+    counts = bad.groupBy("label_def", "dpd", "mob", "vintage").agg(
+        F.count(F.lit(1)).alias("labelled_bad"),
+        F.count_if("_observed").alias("observed"),
+        F.count_if(F.col("_next_dpd") >= F.col("dpd")).alias("still_bad"),
+    )
+    rate = F.when(F.col("observed") > 0, F.col("still_bad") / F.col("observed"))
+    return counts.withColumn("still_bad_rate", rate)

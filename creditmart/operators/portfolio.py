@@ -564,3 +564,23 @@ def roll_rate_by_customer_segment(panel: DataFrame, heavy_share: float = 0.05) -
     return counts.withColumn(
         "share", F.col("loans") / F.sum("loans").over(Window.partitionBy("segment", "from_bucket"))
     )
+
+
+def time_to_default_curve(panel: DataFrame, dpd: int = 30) -> DataFrame:
+    """Share of loans that never defaulted, by month on book (Kaplan-Meier).
+
+    A loan ends at its first month with ``dpd`` or more days past due (a
+    default), or is censored at the last month it was seen.  Months at
+    origination (0) don't count.  One row per month at which a loan ends.
+    """
+    late = F.min(F.when(F.col("dpd") >= dpd, F.col("mob")))
+    ends = panel.where("mob >= 1").groupBy("loan_id").agg(late.alias("_default"), F.max("mob").alias("_last"))
+    by_month = ends.groupBy(F.coalesce("_default", "_last").alias("mob")).agg(
+        F.count("_default").alias("defaults"), F.count_if(F.col("_default").isNull()).alias("censored")
+    )
+    # A row for each month on book from here on.
+    from_here = Window.orderBy("mob").rowsBetween(0, Window.unboundedFollowing)
+    so_far = Window.orderBy("mob").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = by_month.withColumn("at_risk", F.sum(F.col("defaults") + F.col("censored")).over(from_here))
+    survival = F.product(1 - F.col("defaults") / F.col("at_risk")).over(so_far)
+    return at_risk.select("mob", "at_risk", "defaults", "censored", survival.alias("survival"))

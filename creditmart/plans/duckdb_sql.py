@@ -459,3 +459,20 @@ pairs AS (SELECT f.segment, f.bucket AS from_bucket, t.bucket AS to_bucket
 c AS (SELECT segment, from_bucket, to_bucket, count(*) AS loans FROM pairs GROUP BY 1, 2, 3)
 SELECT segment, from_bucket, to_bucket, CAST(loans AS BIGINT) AS loans,
   loans / sum(loans) OVER (PARTITION BY segment, from_bucket) AS share FROM c"""
+ORACLES["time_to_default_curve"] = f"""WITH {PANEL_CTES},
+ends AS (SELECT loan_id, min(mob) FILTER (dpd >= 30) AS d, max(mob) AS c FROM panel WHERE mob >= 1 GROUP BY loan_id),
+months AS (SELECT DISTINCT coalesce(d, c) AS mob FROM ends),
+counts AS (SELECT m.mob, count(*) AS at_risk, count(*) FILTER (e.d = m.mob) AS defaults,
+    count(*) FILTER (e.d IS NULL AND e.c = m.mob) AS censored
+  FROM months m JOIN ends e ON coalesce(e.d, e.c) >= m.mob GROUP BY m.mob)
+SELECT a.mob, a.at_risk, a.defaults, a.censored, (SELECT product(1 - b.defaults / b.at_risk) FROM counts b WHERE b.mob <= a.mob) AS survival
+FROM counts a"""
+ORACLES["label_store_backtest"] = f"""WITH {PANEL_CTES},
+defs AS (SELECT DISTINCT label_def, dpd, mob FROM label_definitions WHERE active AND mob IS NOT NULL),
+bad AS (SELECT d.*, p.loan_id, p.snapshot_date, CAST(date_trunc('month', p.loan_start_date) AS DATE) AS vintage
+  FROM panel p JOIN defs d ON p.mob = d.mob AND p.dpd >= d.dpd
+  WHERE day(p.snapshot_date) = 1 AND p.snapshot_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-01' AND p.loan_start_date IS NOT NULL),
+after AS (SELECT b.*, (SELECT min(n.snapshot_date) FROM panel n WHERE n.loan_id = b.loan_id AND n.snapshot_date > b.snapshot_date) AS next_date FROM bad b)
+SELECT a.label_def, a.dpd, a.mob, a.vintage, count(*) AS labelled_bad, count(a.next_date) AS observed,
+  count(*) FILTER (n.dpd >= a.dpd) AS still_bad, CASE WHEN count(a.next_date) > 0 THEN count(*) FILTER (n.dpd >= a.dpd) / count(a.next_date) END AS still_bad_rate
+FROM after a LEFT JOIN panel n ON n.loan_id = a.loan_id AND n.snapshot_date = a.next_date GROUP BY 1, 2, 3, 4"""

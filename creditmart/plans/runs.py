@@ -425,3 +425,14 @@ def arrears_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def roll_rate_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled roll rates of heavy customers (5 % of rows or more) versus the rest."""
     return portfolio.roll_rate_by_customer_segment(panel(spark, data_dir), 0.05)
+
+
+def time_to_default_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of loans that never defaulted, by month on book."""
+    return portfolio.time_to_default_curve(panel(spark, data_dir), DPD)
+
+
+def label_store_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per definition and vintage, how many bad labels the next observation confirms."""
+    defs = active_label_definitions(read_label_definitions(spark, data_dir))
+    return label_analysis.label_store_backtest(panel(spark, data_dir), defs, month_starts(START, END))
