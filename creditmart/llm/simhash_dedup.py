@@ -101,6 +101,16 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return index.join(probes, ["segment", "value"]).where(near).select("a", "b")
 
 
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """The group of every fingerprint: ``bits``, ``component_id``."""
+    nodes = stored(prints.groupBy("bits").agg(F.min("id").alias("first")), "distinct-fingerprints")
+    roots = connected_components(close_pairs(nodes, max_bits), "a", "b")
+    linked = nodes.join(roots, nodes["bits"] == roots["node"]).select("bits", "root", "first")
+    smallest = linked.groupBy("root").agg(F.min("first").alias("component"))
+    groups = nodes.join(linked.join(smallest, "root").select("bits", "component"), "bits", "left")
+    return groups.select("bits", F.coalesce("component", "first").alias("component_id"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -113,24 +123,21 @@ def near_duplicate_groups(
     without words form one group with fingerprint 0.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    nodes = stored(prints.groupBy("bits").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    roots = connected_components(close_pairs(nodes, max_bits), "a", "b")
-    linked = nodes.join(roots, nodes["bits"] == roots["node"]).select("bits", "root", "first")
-    smallest = linked.groupBy("root").agg(F.min("first").alias("component"))
-    groups = nodes.join(linked.join(smallest, "root").select("bits", "component"), "bits", "left")
-    groups = groups.select("bits", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(groups, "bits").select(
+    return prints.join(_groups(prints, max_bits), "bits").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
+) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
     Rows that repeat the kept id are reduced to one; rows with a NULL id stay
     only when their group has no other id, and then as one row.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, **how)
+    # Groups of fingerprints name the kept ids, so copies of one text never meet in a join.
+    groups = _groups(fingerprints(docs, id_col, text_col, shingle_words), max_bits)
     keep = groups.select(F.col("component_id").alias("_kept")).distinct()
     kept = docs.join(keep, docs[id_col].eqNullSafe(keep["_kept"]), "left_semi")
     return kept.dropDuplicates([id_col])
