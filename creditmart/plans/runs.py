@@ -48,6 +48,13 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.current_panel(read_ledger(spark, data_dir), read_batches(spark, data_dir))
 
 
+def stored_panel(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the current panel, written once for reports that read it several times."""
+    path = new_workspace(spark, "panel")
+    panel(spark, data_dir).select(*columns).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def month_start_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows of every month start of the standard range, duplicates kept.
 
@@ -290,12 +297,12 @@ def dpd_bucket_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-month transitions between dpd buckets."""
-    return portfolio.roll_rate_matrix(panel(spark, data_dir))
+    return portfolio.roll_rate_matrix(stored_panel(spark, data_dir, "loan_id", "snapshot_date", "dpd"))
 
 
 def roll_rate_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest bucket mix projected six months ahead with pooled roll rates."""
-    return portfolio.roll_rate_projection(panel(spark, data_dir))
+    return portfolio.roll_rate_projection(stored_panel(spark, data_dir, "loan_id", "snapshot_date", "dpd"))
 
 
 def vintage_bad_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,7 +332,7 @@ def loan_lifecycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_exit_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans whose history stops before the final installment while the extract went on."""
-    return portfolio.early_exit_loans(panel(spark, data_dir))
+    return portfolio.early_exit_loans(stored_panel(spark, data_dir, "loan_id", "snapshot_date", "installment_num", "tenure", "balance"))
 
 
 def loan_history(spark: SparkSession, data_dir: str, loan_id: str = "LN000000001") -> DataFrame:
@@ -345,7 +352,7 @@ def approx_dpd_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_customers_by_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers holding at least 1 % of all arrears."""
-    return approx.top_customers_by_share_of_overdue(panel(spark, data_dir))
+    return approx.top_customers_by_share_of_overdue(stored_panel(spark, data_dir, "Customer_ID", "overdue_amt"))
 
 
 def sampled_loan_audit(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -424,7 +431,7 @@ def arrears_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_rate_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled roll rates of heavy customers (5 % of rows or more) versus the rest."""
-    return portfolio.roll_rate_by_customer_segment(panel(spark, data_dir), 0.05)
+    return portfolio.roll_rate_by_customer_segment(stored_panel(spark, data_dir, "loan_id", "Customer_ID", "snapshot_date", "dpd"), 0.05)
 
 
 def time_to_default_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -168,8 +170,8 @@ def write_owned_partitions(
     ``df`` must already be restricted to the owned partitions.  ``written``
     maps each owned partition (a tuple of its values) to the rows it received
     and is filled by the caller's observation once the write has run; it is
-    read lazily after the write.  Owned partitions that received no rows are
-    overwritten with an empty file, which removes their previous rows.
+    read lazily after the write.  Owned partitions that received no rows but
+    still hold some are overwritten with an empty file.
     """
     spark = df.sparkSession
     (
@@ -180,10 +182,22 @@ def write_owned_partitions(
         .save(root)
     )
     counts = written() if callable(written) else written
-    for spec in owned:
-        key = tuple(spec[k] for k in partition_by)
-        if counts.get(key, 0) == 0:
-            clear_partition(spark, root, spec, schema, partition_by, fmt)
+    empty = [spec for spec in owned if counts.get(tuple(spec[k] for k in partition_by), 0) == 0]
+    for spec in _still_filled(spark, root, empty, schema, partition_by, fmt):
+        clear_partition(spark, root, spec, schema, partition_by, fmt)
+
+
+def _still_filled(
+    spark: SparkSession, root: str, specs: list[Mapping[str, object]], schema: StructType, partition_by: list[str], fmt: str
+) -> list[Mapping[str, object]]:
+    """Those of the given partitions that hold rows; reads no others, and no data columns."""
+    rows = read_or_empty(spark, root, StructType([f for f in schema.fields if f.name not in partition_by]), fmt)
+    if not specs or not set(partition_by) <= set(rows.columns):
+        return []
+    one_of = reduce(or_, (reduce(and_, (F.col(k) == F.lit(spec[k]) for k in partition_by)) for spec in specs))
+    found = rows.where(one_of).select(*(F.col(k).cast("string") for k in partition_by)).distinct().collect()
+    filled = {tuple(r) for r in found}
+    return [spec for spec in specs if tuple(_partition_value(spec[k]) for k in partition_by) in filled]
 
 
 def clear_partition(
@@ -211,7 +225,8 @@ def _read(spark: SparkSession, root: str, schema: StructType, fmt: str) -> DataF
     return reader.format(fmt).load(root)
 
 
-def _read_or_empty(spark: SparkSession, root: str, schema: StructType, fmt: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, root: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """A stored table, or one without rows if nothing was ever written there."""
     try:
         df = _read(spark, root, schema, fmt)
         df.schema  # resolves the path now, so a missing table falls through
@@ -230,7 +245,7 @@ def read_bronze(spark: SparkSession, mart: Mart, dates: Iterable[date] | None =
     for a batch-written store and for a streaming file sink's output.
     """
     data_schema = StructType([f for f in BRONZE_SCHEMA.fields if f.name != "snapshot_date"])
-    df = _read_or_empty(spark, mart.bronze, data_schema, "csv")
+    df = read_or_empty(spark, mart.bronze, data_schema, "csv")
     if "snapshot_date" not in df.columns:
         df = df.withColumn("snapshot_date", F.lit(None).cast("date"))
     df = df.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
@@ -241,7 +256,7 @@ def read_bronze(spark: SparkSession, mart: Mart, dates: Iterable[date] | None =
 
 def read_silver(spark: SparkSession, mart: Mart, dates: Iterable[date] | None = None) -> DataFrame:
     """Silver rows with their full schema, optionally for some dates."""
-    df = _read_or_empty(spark, mart.silver, SILVER_SCHEMA, "parquet")
+    df = read_or_empty(spark, mart.silver, SILVER_SCHEMA, "parquet")
     if dates is not None:
         df = df.where(F.col("snapshot_date").isin(list(dates)))
     return df.select(*SILVER_COLUMNS)
@@ -256,7 +271,7 @@ def read_gold(
     date_to: date | None = None,
 ) -> DataFrame:
     """Label-store rows in gold column order; filters prune partitions."""
-    df = _read_or_empty(spark, mart.gold, GOLD_SCHEMA, "parquet")
+    df = read_or_empty(spark, mart.gold, GOLD_SCHEMA, "parquet")
     if label_def is not None:
         df = df.where(F.col("label_def") == F.lit(label_def))
     if dates is not None:
@@ -290,11 +305,11 @@ def write_audit(spark: SparkSession, mart: Mart, rows: list[tuple]) -> None:
 
 
 def read_audit(spark: SparkSession, mart: Mart) -> DataFrame:
-    return _read_or_empty(spark, mart.audit, AUDIT_SCHEMA, "parquet")
+    return read_or_empty(spark, mart.audit, AUDIT_SCHEMA, "parquet")
 
 
 def read_run_log(spark: SparkSession, mart: Mart) -> DataFrame:
-    return _read_or_empty(spark, mart.run_log, RUN_LOG_SCHEMA, "parquet")
+    return read_or_empty(spark, mart.run_log, RUN_LOG_SCHEMA, "parquet")
 
 
 def append_run_log(spark: SparkSession, mart: Mart, rows: list[tuple]) -> None:

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditmart.functions.calendar import InvalidRunDate, month_starts
-from creditmart.plans import layers, restart
+from creditmart.plans import backfill, layers, restart, silver_merge
 from creditmart.plans.silver_merge import merge_ledger_files, read_current_silver
-from creditmart.schemas import GOLD_COLUMNS, SILVER_COLUMNS
+from creditmart.schemas import GOLD_COLUMNS, LEDGER_COLUMNS, SILVER_COLUMNS
 from creditmart.sources.stores import Mart, read_audit, read_bronze, read_gold, read_run_log, read_silver
 from ledger_rows import ledger_row, manifest, six_month_ledger
 from creditmart.schemas import LEDGER_SCHEMA
@@ -130,6 +130,35 @@ def test_silver_merge_is_order_free_and_idempotent(spark, scratch):
     assert {r[0]: r[8] for r in ra}["L1"] == 0.0
 
 
+def test_a_merge_stopped_before_publishing_loses_nothing(spark, scratch, monkeypatch):
+    files = manifest(spark, [(b, date(2023, 7, 1), datetime(2023, 7, 1 + b)) for b in (1, 2)])
+    rows = {b: spark.createDataFrame([ledger_row(f"L{b}", "2023-07-01", 6, batch=b)], LEDGER_SCHEMA) for b in (1, 2)}
+    merge_ledger_files(spark, rows[1], files, scratch)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(silver_merge, "publish", stop)
+        with pytest.raises(RuntimeError):
+            merge_ledger_files(spark, rows[2], files, scratch)
+    assert [r.loan_id for r in read_current_silver(spark, scratch).collect()] == ["L1"]
+    merge_ledger_files(spark, rows[2], files, scratch)
+    assert sorted(r.loan_id for r in read_current_silver(spark, scratch).collect()) == ["L1", "L2"]
+    assert read_current_silver(spark, scratch, [date(2023, 8, 1)]).count() == 0
+
+
+def test_backfill_command_reads_csv_of_eleven_columns(spark, scratch, capsys):
+    names = [c for c in LEDGER_COLUMNS[::-1] if c not in ("collection_note", "batch_id")]
+    assert len(names) == 11
+    landing = six_month_ledger(spark).select(names)
+    landing.write.option("header", True).csv(f"{scratch}/landing")
+    arguments = ["--csv", f"{scratch}/landing", "--mart", f"{scratch}/mart", "--end", "2023-12-01"]
+    assert backfill.main([*arguments, "--start", "2023-01-01"]) == 0
+    assert "12 months: 2 labels" in capsys.readouterr().out
+    assert backfill.main([*arguments, "--start", "2023-1-1"]) == 2
+
+
 def test_heavily_copied_snapshot_collapses_before_the_shuffle(spark):
     from creditmart.operators.versions import latest_version
 
