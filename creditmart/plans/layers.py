@@ -11,6 +11,7 @@ are counted once even when tasks are retried.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Iterable, Sequence
@@ -192,18 +193,12 @@ def write_gold_definitions(
         return defs
     names = sorted({d[0] for d in defs})
     obs = Observation("gold_definitions")
-    metrics = [
-        F.count_if((F.col("label_def") == F.lit(n)) & (F.col("snapshot_date") == F.lit(d))).alias(
-            f"{n}|{d.isoformat()}"
-        )
-        for n in names
-        for d in dates
-    ]
-    out = labels_for_definitions(read_silver(spark, mart, dates), definitions).observe(obs, *metrics)
+    # The definitions and dates that got labels; one entry for each owned partition at most.
+    filled = F.to_json(F.collect_set(F.struct("label_def", F.col("snapshot_date").cast("string").alias("date"))))
+    out = labels_for_definitions(read_silver(spark, mart, dates), definitions).observe(obs, filled.alias("filled"))
 
-    def written():
-        got = obs.get
-        return {(n, d): int(got.get(f"{n}|{d.isoformat()}", 0) or 0) for n in names for d in dates}
+    def written() -> dict[tuple[str, date], int]:
+        return {(x["label_def"], date.fromisoformat(x["date"])): 1 for x in json.loads(obs.get["filled"] or "[]")}
 
     write_owned_partitions(
         out,
