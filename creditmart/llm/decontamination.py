@@ -2,8 +2,8 @@
 
 A window of a document is compared with the items that have as many words:
 
-1. Windows lie where an item and the document have a shingle in common; any other
-   window has nothing in common with an item.
+1. Every window is taken that has as many shingles of items as the similarity
+   needs, in whatever order they stand.
 2. Windows and items get a SimHash of their shingles.  Cut into ``RADIUS + 1``
    blocks, two fingerprints at most ``RADIUS`` bits apart agree in one block at
    least, so an equality join on blocks finds every such pair.
@@ -73,17 +73,41 @@ def _similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def _starts(places: Column, n: Column, total: Column) -> Column:
+    """Starts of all windows that hold enough of ``places`` to be similar to an item of ``n`` shingles.
+
+    ``places`` is sorted; ``total`` is the number of shingles in the document.
+    """
+    width = F.least(n, total)
+    # Shared shingles over the rest of both reach SIMILARITY from here on; the small term is for rounding.
+    enough = F.ceil((width + n) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6).cast("int")
+
+    def from_first(first: Column, i: Column) -> Column:
+        """Windows in which ``first`` is the first place."""
+        last = F.get(places, i + enough - 1)
+        low, high = F.greatest(F.get(places, i - 1) + 1, last - width + 1, F.lit(0)), F.least(first, total - width)
+        return F.when(last.isNotNull() & (low <= high), F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+
+    return F.flatten(F.transform(places, from_first))
+
+
 def _windows(docs: DataFrame, items: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Item-sized windows of documents around shingles of ``items``: ``id``, ``at``, ``n``, ``shingles``."""
-    placed = items.select(F.size("shingles").alias("n"), F.posexplode("shingles").alias("place", "hash")).distinct()
-    wanted = [x["hash"] for x in placed.select("hash").distinct().collect()]
+    """Item-sized windows of documents with enough shingles of ``items``: ``id``, ``at``, ``n``, ``shingles``."""
+    sized = items.select(F.size("shingles").alias("n"), F.explode("shingles").alias("hash")).distinct()
+    # At most ITEM_SHINGLES rows.
+    known = sized.select("n", "hash", F.xxhash64("hash", "n").alias("both")).collect()
+    wanted, both, sizes = {x["hash"] for x in known}, {x["both"] for x in known}, sorted({x["n"] for x in known})
     own = docs.select(F.col(id_col).alias("id"), _shingles(F.col(text_col)).alias("all"))
     hits = F.filter(F.transform("all", lambda h, i: F.struct(i.alias("at"), h.alias("hash"))), lambda x: x["hash"].isin(wanted))
-    hits = own.select("id", "all", F.explode(hits).alias("hit")).select("id", "all", "hit.at", "hit.hash")
-    # ``placed`` has at most ITEM_SHINGLES rows.
-    start = F.greatest(F.least(F.col("at") - F.col("place"), F.size("all") - F.col("n")), F.lit(0))
-    laid = hits.join(F.broadcast(placed), "hash").select("id", start.alias("at"), "n", "all")
-    return laid.select("id", "at", "n", F.slice("all", F.col("at") + 1, F.col("n")).alias("shingles")).distinct()
+
+    def of_size(hits: Column, n: Column) -> Column:
+        places = F.transform(F.filter(hits, lambda x: F.xxhash64(x["hash"], n).isin(both)), lambda x: x["at"])
+        starts = F.transform(F.array(places), lambda p: _starts(p, n, F.size("all")))[0]
+        return F.transform(starts, lambda at: F.struct(at.alias("at"), n.alias("n")))
+
+    laid = F.transform(F.array(hits), lambda found: F.flatten(F.transform(F.array(*map(F.lit, sizes)).cast("array<int>"), lambda n: of_size(found, n))))[0]
+    laid = own.select("id", "all", F.explode(laid).alias("window")).select("id", "all", "window.*")
+    return laid.select("id", "at", "n", F.slice("all", F.col("at") + 1, F.col("n")).alias("shingles"))
 
 
 def leaked_items(
@@ -92,7 +116,8 @@ def leaked_items(
     """Each document that holds a benchmark item, with the item and the best matching window.
 
     Columns: ``id_col``, ``item_col``, ``word`` (where the window starts,
-    from 0), ``similarity`` (0.8 to 1).  Documents without a leak give no row.
+    from 0), ``similarity`` (0.8 to 1).  Of equally similar windows the first
+    counts, before all others one with a shingle in its place.  Documents without a leak give no row.
     Items of fewer than five words are too short to tell and are ignored, as
     are NULL texts.  Items with the same text are all reported.  Rows that
     share an id count as one document; other columns aren't read.
@@ -110,9 +135,11 @@ def leaked_items(
     index = _indexed(items.withColumn("n", F.size("shingles")), "item")
     near = F.bit_count(F.col("window_bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS
     pairs = different.join(index, ["n", "block", "value"]).where(near).dropDuplicates(["n", "content", "item"])
-    matches = pairs.select("n", "content", "item", _similarity(F.col("window_shingles"), F.col("item_shingles")).alias("similarity")).where(F.col("similarity") >= SIMILARITY)
+    in_place = F.exists(F.zip_with("window_shingles", "item_shingles", lambda a, b: a == b), lambda same: same)
+    similarity = _similarity(F.col("window_shingles"), F.col("item_shingles"))
+    matches = pairs.select("n", "content", "item", in_place.alias("in_place"), similarity.alias("similarity")).where(F.col("similarity") >= SIMILARITY)
     found = windows.select("id", "at", "n", "content").join(matches, ["n", "content"])
-    best = found.groupBy("id", "item").agg(F.max(F.struct("similarity", (-F.col("at")).alias("before"))).alias("best"))
+    best = found.groupBy("id", "item").agg(F.max(F.struct("similarity", "in_place", (-F.col("at")).alias("before"))).alias("best"))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.before")).alias("word"), F.col("best.similarity").alias("similarity"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -131,6 +132,30 @@ def test_leaks_are_found_when_changed_and_clean_texts_are_left(spark, docs):
     assert clean.count() == docs.count() and clean.columns == docs.columns
 
 
+def test_leaks_with_parts_in_another_order_equal_brute_force(spark):
+    items = {i: prose(60 + i, n) for i, n in enumerate((50, 41, 14, 50))}
+    edits = [lambda w: w[25:] + w[:25], lambda w: w[9:] + w[:9], lambda w: w[1:], lambda w: w[:20] + w[21:], lambda w: w[:-1] + ["new"], lambda w: w]
+    texts = [prose(70, before) + edit(item) + prose(71, after) for item in items.values() for edit in edits for before, after in ((30, 30), (0, 0), (3, 1))]
+
+    def shingles(words: list[str]) -> list[tuple[str, ...]]:
+        return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    wanted = {}
+    for doc, text in enumerate(texts):
+        for item, words in items.items():
+            own, those = shingles(text), shingles(words)
+            for at in range(max(len(own) - len(those), 0) + 1):
+                window = own[at : at + len(those)]
+                shared = (Counter(window) & Counter(those)).total()
+                similarity = shared / (len(window) + len(those) - shared)
+                if similarity >= 0.8:
+                    wanted[doc, item] = max(similarity, wanted.get((doc, item), 0))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["similarity"] for r in decontamination.leaked_items(docs, benchmark).collect()}
+    assert got == wanted and (0, 0) in got
+
+
 def test_personal_data_by_pattern_and_by_context(spark):
     # Made-up identifiers; numbers 5 and 6 lack the plus sign that the fixed pattern needs.
     rows = [(i, f"text {i} reach me under +1 ({200 + i}) 555-01{i}{i} any day") for i in range(5)]
