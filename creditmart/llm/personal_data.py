@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns, and identifiers found by the words around them.
 
 What the fixed patterns find is the seed.  Words that stand next to several
-different seeds of a kind, and hardly ever next to anything else that looks like
-an identifier, become a pattern; what else stands there is taken for an
+different seeds of a kind, and hardly ever next to identifiers of another kind or
+form, become a pattern; what else stands there is taken for an
 identifier of that kind and can lead to new patterns in the next round.
 """
 
@@ -28,7 +28,8 @@ PATTERNS = {
 #: What may be an identifier: something at something, or six digits and more.
 CANDIDATE = re.compile(r"(?<![^\s<(\"'])[^\s@<>]+@[^\s@<>]*\w|(?<![\w.])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){5,}(?!\w)")
 ROUNDS = 3
-#: Different known identifiers that a pattern needs, and their least share of all it stands next to.
+#: Different known identifiers that a pattern needs, and their least share of them and all that speaks
+#: against it: identifiers of another kind, and values whose form the kind doesn't allow.
 SUPPORT = 3
 CONFIDENCE = 0.8
 _SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
@@ -90,12 +91,15 @@ def _discovered(mentions: DataFrame) -> DataFrame:
     """Values that high-confidence patterns add: ``value``, ``kind``."""
     places = stored(mentions.select("value", "fits", F.explode("contexts").alias("context")).distinct(), "contexts")
     known = stored(mentions.where("seed is not null").select("value", F.col("seed").alias("kind")).distinct(), "identifiers")
+    # A value has one kind at most, so each row of a context is another value.
+    counts = [F.count_if(F.col("kind") == k).alias(f"n{k}") for k in range(len(KINDS))]
+    counts += [F.count_if(F.col("kind").isNull() & F.array_contains("fits", F.lit(k))).alias(f"open{k}") for k in range(len(KINDS))]
+    by_kind = [F.struct(F.lit(k).alias("kind"), F.col(f"n{k}").alias("n"), F.col(f"open{k}").alias("open")) for k in range(len(KINDS))]
     added = None
     for _ in range(ROUNDS):
-        links = places.join(known, "value", "left").select("context", "value", "kind")
-        total = links.groupBy("context").agg(F.count_distinct("value").alias("all"))
-        tied = links.where("kind is not null").groupBy("context", "kind").agg(F.count_distinct("value").alias("n")).where(F.col("n") >= SUPPORT)
-        patterns = tied.join(total, "context").withColumn("confidence", F.col("n") / F.col("all")).where(F.col("confidence") >= CONFIDENCE)
+        links = places.join(known, "value", "left").select("context", "fits", "kind")
+        patterns = links.groupBy("context").agg(F.count("*").alias("all"), *counts).select("context", "all", F.inline(F.array(*by_kind))).where(F.col("n") >= SUPPORT)
+        patterns = patterns.withColumn("confidence", F.col("n") / (F.col("all") - F.col("open"))).where(F.col("confidence") >= CONFIDENCE)
         fresh = places.join(known, "value", "left_anti").join(patterns, "context").where(F.array_contains("fits", F.col("kind")))
         fresh = fresh.groupBy("value").agg(F.max_by("kind", F.struct("confidence", "n", -F.col("kind"))).alias("kind"))
         fresh = stored(fresh.select("value", "kind"), "discovered")

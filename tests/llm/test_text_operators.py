@@ -166,6 +166,16 @@ def test_personal_data_by_pattern_and_by_context(spark):
     assert got[7]["base"] == "email:5:14,ip:16:24,card:44:63" and got[6]["spans"] == ""
 
 
+def test_a_context_gives_as_many_new_identifiers_as_it_has_known_ones(spark):
+    # Made-up identifiers; those from 5 to 9 lack the plus sign, and the last one is too long for the phone numbers it stands among.
+    rows = [(i, f"reach me under {'+1 ' * (i < 5)}(20{i}) 555-01{i}{i} any day") for i in range(10)]
+    rows += [(10 + i, f"see also number +1 (30{i}) 555-01{i}{i} or") for i in range(3)]
+    rows += [(13, "see also number 0301 555 0199 or"), (14, "see also number 123456789012345678 or")]
+    got = {r["doc_id"]: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i]["spans"] != "" for i in range(15)] == [True] * 13 + [False] * 2
+    assert all(got[i]["base"] == "" and got[i]["spans"].startswith("phone:15:") for i in range(5, 10))
+
+
 @pytest.mark.parametrize("text", ["", "no words of note"])
 def test_empty_tables(spark, text):
     empty = spark.createDataFrame([(1, text)], "doc_id long, text string").where("doc_id = 0")
