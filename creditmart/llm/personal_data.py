@@ -3,7 +3,8 @@
 What the fixed patterns find is the seed.  Words that stand next to several
 different seeds of a kind, and hardly ever next to identifiers of another kind or
 form, become a pattern; what else stands there is taken for an
-identifier of that kind and can lead to new patterns in the next round.
+identifier of that kind and can lead to new patterns in the next round, until a
+round finds nothing new.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ PATTERNS = {
 }
 #: What may be an identifier: something at something, or six digits and more.
 CANDIDATE = re.compile(r"(?<![^\s<(\"'])[^\s@<>]+@[^\s@<>]*\w|(?<![\w.])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){5,}(?!\w)")
-ROUNDS = 3
 #: Different known identifiers that a pattern needs, and their least share of them and all that speaks
 #: against it: identifiers of another kind, and values whose form the kind doesn't allow.
 SUPPORT = 3
@@ -96,7 +96,7 @@ def _discovered(mentions: DataFrame) -> DataFrame:
     counts += [F.count_if(F.col("kind").isNull() & F.array_contains("fits", F.lit(k))).alias(f"open{k}") for k in range(len(KINDS))]
     by_kind = [F.struct(F.lit(k).alias("kind"), F.col(f"n{k}").alias("n"), F.col(f"open{k}").alias("open")) for k in range(len(KINDS))]
     added = None
-    for _ in range(ROUNDS):
+    while True:  # ends, as every round but the last adds values
         links = places.join(known, "value", "left").select("context", "fits", "kind")
         patterns = links.groupBy("context").agg(F.count("*").alias("all"), *counts).select("context", "all", F.inline(F.array(*by_kind))).where(F.col("n") >= SUPPORT)
         patterns = patterns.withColumn("confidence", F.col("n") / (F.col("all") - F.col("open"))).where(F.col("confidence") >= CONFIDENCE)

@@ -176,6 +176,17 @@ def test_a_context_gives_as_many_new_identifiers_as_it_has_known_ones(spark):
     assert all(got[i]["base"] == "" and got[i]["spans"].startswith("phone:15:") for i in range(5, 10))
 
 
+def test_identifiers_are_followed_through_any_number_of_contexts(spark):
+    # Made-up phone numbers: only those of step 0 have a plus sign, and each step shares its words with the next.
+    rows = []
+    for step in range(7):
+        for i in range(3):
+            number = f"{'+' * (step == 0)}49 30 555 {step}{i}{i}{step}"
+            rows += [(len(rows) + k, f"ring a{place} b{place} {number} c{place}") for k, place in enumerate((step, step + 1))]
+    got = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r["doc_id"] for r in got if not r["spans"].startswith("phone:")] == []
+
+
 @pytest.mark.parametrize("text", ["", "no words of note"])
 def test_empty_tables(spark, text):
     empty = spark.createDataFrame([(1, text)], "doc_id long, text string").where("doc_id = 0")
