@@ -54,7 +54,7 @@ def _levels(calls: DataFrame) -> DataFrame:
         level += 1
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
+def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict], messages: DataFrame | None = None) -> DataFrame:
     """One row per tool call, with its result, its place in the order of calls, and its JSON.
 
     ``calls``: ``conv_id``, ``call_id``, ``turn``, ``tool``, ``arguments``
@@ -68,6 +68,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     Calls with a NULL id and results without a call are left out; a call
     without a result has ``null`` for it.  Arguments that aren't JSON are
     kept as text, and ``errors`` says so, as for anything that the tool's schema forbids.
+
+    ``messages`` (``conv_id``, ``turn``, ``role``, ``content``) are the turns that
+    are neither call nor result.  Each is a row too, without ``call_id`` and ``level``.
     """
     key = ["conv_id", "call_id"]
     known = calls.where("conv_id is not null and call_id is not null")
@@ -76,10 +79,18 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     answers = results.groupBy(*key).agg(F.min(F.struct("turn", "content")).alias("answer")).select(*key, F.col("answer.content").alias("content"))
     linked = known.join(answers, key, "left").join(_levels(known), key, "left")
 
+    linked = linked.withColumn("role", F.lit(None).cast("string"))
+    if messages is not None:
+        linked = linked.unionByName(messages.select("conv_id", "turn", "role", "content"), allowMissingColumns=True)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            errors, messages = [], []
+            errors, written = [], []
             for row in batch.to_pylist():
+                if row["call_id"] is None:
+                    errors.append([])
+                    written.append(canonical({"role": row["role"], "content": row["content"]}))
+                    continue
                 found = [] if row["level"] is not None else ["order: a needed call never comes"]
                 try:
                     arguments = json.loads(row["arguments"] or "{}")
@@ -89,9 +100,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
                     arguments = row["arguments"]
                     found.append("$: not JSON")
                 errors.append(found)
-                messages.append(canonical({"id": row["call_id"], "tool": row["tool"], "arguments": arguments, "result": row["content"]}))
+                written.append(canonical({"id": row["call_id"], "tool": row["tool"], "arguments": arguments, "result": row["content"]}))
             kept = [batch.column(c) for c in ("conv_id", "call_id", "level", "turn")]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(errors, pa.list_(pa.string())), pa.array(messages, pa.string())], ["conv_id", "call_id", "level", "turn", "errors", "message"])
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(errors, pa.list_(pa.string())), pa.array(written, pa.string())], ["conv_id", "call_id", "level", "turn", "errors", "message"])
 
     kinds = ", ".join(f"{c} {linked.schema[c].dataType.simpleString()}" for c in ("conv_id", "call_id", "level", "turn"))
     return linked.mapInArrow(write, f"{kinds}, errors array<string>, message string")

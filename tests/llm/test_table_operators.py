@@ -83,3 +83,13 @@ def test_tool_calls_are_ordered_checked_and_linked(spark):
     assert got["x"]["message"] == '{"arguments":{"a":1},"id":"x","result":"ok","tool":"f"}' and got["x"]["errors"] == []
     assert got["y"]["errors"] == ["$.a: missing", "$.b: not known"] and json.loads(got["y"]["message"])["arguments"] == {"b": "é"}
     assert len(got["z"]["errors"]) == 2
+
+
+def test_turns_without_a_call_are_kept_as_messages(spark):
+    # Made-up turns.
+    calls = spark.createDataFrame([(1, "x", 1, "f", "{}", None)], "conv_id long, call_id string, turn int, tool string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(1, "x", 2, "ok")], "conv_id long, call_id string, turn int, content string")
+    messages = spark.createDataFrame([(1, 0, "system", "é"), (2, 0, None, None)], "conv_id long, turn int, role string, content string")
+    got = {(r["conv_id"], r["turn"]): r for r in link_tool_calls(calls, results, {"f": {}}, messages).collect()}
+    assert set(got) == {(1, 0), (1, 1), (2, 0)}
+    assert tuple(got[1, 0]) == (1, None, None, 0, [], '{"content":"é","role":"system"}')
