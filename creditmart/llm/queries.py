@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ..sources.stores import new_workspace
 from ..sources.tables import read_table
-from . import decontamination, mixing, personal_data, simhash_dedup, substring_dedup, token_counts, token_shards, toxicity, vector_search
+from . import decontamination, mixing, periodic_runs, personal_data, sharding, simhash_dedup, substring_dedup, token_alignment, token_counts, token_shards, toxicity, vector_search
 from .stored import stored
 
 END_ID = 2
+SHARDS = 16
 
 
 def tokenizer_file(name: str) -> str:
@@ -77,3 +78,43 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of all documents in bytes and tokens."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Digests of the periodic runs of each document, and its longest run counted in periods."""
+    ratio = lambda a, b: a["length"] * b["period"] - b["length"] * a["period"]  # above 0 if a has more periods than b
+    ahead = lambda a, b: F.when(ratio(a, b) != 0, -ratio(a, b)).when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"])
+    found = periodic_runs.find_runs(docs)
+    best = F.get(F.array_sort("runs", lambda a, b: F.signum(ahead(a, b)).cast("int")), F.lit(0))
+    listed = F.array_join(F.transform("runs", lambda x: F.concat(F.concat_ws(",", *(x[y].cast("string") for y in ("start", "length", "period"))), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col(f"best.{x}").alias(x) for x in ("start", "length", "period")),
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in all documents."""
+    found = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to equal shards, and tell where each one is and where one more shard would put it."""
+    docs, path = read_table(spark, data_dir, "documents"), new_workspace(spark, "document-shards")
+    sharding.write_shards(docs, path, [1] * SHARDS)
+    placed, text = sharding.read_shards(spark, path, docs.schema), F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        sharding.shard_of(sharding.record_key(placed), [1] * (SHARDS + 1)).alias("grown_shard"),
+    )
