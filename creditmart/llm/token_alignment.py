@@ -33,13 +33,13 @@ from .stored import stored
 from .text import binary, chunks, raw, slices
 from .token_shards import OTHER_SPACE
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Words are encoded together up to this many bytes.
 ENCODED_BYTES = 1 << 14
 SPACE_PIECE = "▁"
 FRONT = " a"
 #: Words a Python worker remembers at least, once it has seen as many.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 #: Of a word: its tokens by the first and by the second tokenizer, its groups, its links (``first id << 32 | second id``),
 #: and its groups as text, each with a semicolon behind it.
 type Aligned = tuple[int, int, int, bytes, bytes | None]
@@ -52,6 +52,8 @@ _BLOCK = {
     "links": pa.binary(), "link_ends": pa.binary(), "pairs": pa.list_(pa.int64()), "pair_docs": pa.list_(pa.int64()),
 }
 _BLOCK_DDL = ", ".join(f"{name} {'array<bigint>' if pa.types.is_list(kind) else 'binary'}" for name, kind in _BLOCK.items())
+#: Up to this many pairs of ids, each worker gets the counts of all of them; beyond, each block gets those of its own pairs.
+SENT_PAIRS = 2_000_000
 COUNTS = ("n_first", "n_second", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -225,12 +227,10 @@ def _block(aligner: Aligner, texts: pa.Array) -> dict:
     }
 
 
-def _results(block: dict, at: np.ndarray, docs: np.ndarray, best: np.ndarray) -> tuple[list[np.ndarray], pa.Array]:
-    """The counts of each text of a block and its groups; ``docs`` and ``best`` belong to the pairs numbered ``at``."""
+def _results(block: dict, count: np.ndarray, is_best: np.ndarray) -> tuple[list[np.ndarray], pa.Array]:
+    """The counts of each text of a block and its groups, from how many texts of the corpus hold each of its pairs."""
     word, of_text, link_ends, group_ends = (np.frombuffer(block[x], kind) for x, kind in (("words", "<i4"), ("word_ends", "<i8"), ("link_ends", "<i8"), ("group_ends", "<i8")))
     tokens, link = np.frombuffer(block["tokens"], "<i4").reshape(-1, 3), np.frombuffer(block["links"], "<i4")
-    count, is_best = np.zeros((2, len(block["pairs"])), np.int64)
-    count[at], is_best[at] = docs, best
     by_word = [*tokens.T, np.diff(link_ends), *(np.diff(_ends(x[link])[link_ends]) for x in (is_best, count))]
     totals = [np.diff(_ends(x[word])[of_text]) for x in by_word]
     groups = binary(np.frombuffer(block["groups"], np.uint8), group_ends[:-1]).take(pa.array(word))
@@ -271,18 +271,32 @@ def align_tokens(docs: DataFrame, first: str, second: str, id_col: str = "doc_id
             ids = pa.ListArray.from_arrays(pa.array([0, texts.num_rows], pa.int32()), texts.column("id"))
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([n], pa.int32()), ids, *(pa.array([block[x]], t) for x, t in _BLOCK.items())], [*key, "ids", *_BLOCK])
 
-    def finish(blocks: pa.Table, counted: pa.Table) -> pa.Table:
-        block = blocks.to_pylist()[0]
-        ids = blocks.column("ids").chunk(0).flatten()
-        totals, groups = _results(block, *(counted.column(x).to_numpy() for x in ("at", "docs", "best")))
-        return pa.Table.from_arrays([ids, *map(pa.array, totals), groups], ["id", *COUNTS, "groups"])
+    def finished(block: pa.RecordBatch, count: np.ndarray, is_best: np.ndarray) -> pa.RecordBatch:
+        totals, groups = _results(block.drop_columns(["ids"]).to_pylist()[0], count, is_best)
+        return pa.RecordBatch.from_arrays([block.column("ids").flatten(), *map(pa.array, totals), groups], ["id", *COUNTS, "groups"])
 
     blocks = stored(rows.mapInArrow(encode, f"part int, block int, ids array<{kind}>, {_BLOCK_DDL}"), "aligned-blocks")
     own = blocks.select(*key, F.posexplode(F.arrays_zip("pairs", "pair_docs")).alias("at", "own")).select(*key, "at", "own.pairs", "own.pair_docs")
     held = own.groupBy("pairs").agg(F.sum("pair_docs").alias("docs"))
     # A first id has at most as many pairs as the second tokenizer has ids.
     same_first = Window.partitionBy(F.shiftright("pairs", 32))
-    held = held.withColumn("best", (F.col("docs") == F.max("docs").over(same_first)).cast("int"))
+    held = stored(held.withColumn("best", (F.col("docs") == F.max("docs").over(same_first)).cast("int")), "linked-ids")
+    result = f"id {kind}, {', '.join(f'{x} long' for x in COUNTS)}, groups string"
+    if held.count() <= SENT_PAIRS:
+        known = docs.sparkSession.sparkContext.broadcast([x.to_numpy() for x in held.orderBy("pairs").toArrow().columns])
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pairs, count, is_best = known.value
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    at = np.searchsorted(pairs, batch.column("pairs").slice(i, 1).flatten().to_numpy())
+                    yield finished(batch.slice(i, 1), count[at], is_best[at])
+
+        return blocks.mapInArrow(look_up, result).withColumnRenamed("id", id_col)
+
+    def join(block: pa.Table, counted: pa.Table) -> pa.Table:
+        own = counted.sort_by("at")
+        return pa.Table.from_batches([finished(block.combine_chunks().to_batches()[0], own["docs"].to_numpy(), own["best"].to_numpy())])
+
     counted = own.join(held, "pairs").select(F.col("part").alias("in_part"), F.col("block").alias("in_block"), "at", "docs", "best")
-    out = blocks.groupBy(*key).cogroup(counted.groupBy("in_part", "in_block")).applyInArrow(finish, f"id {kind}, {', '.join(f'{x} long' for x in COUNTS)}, groups string")
-    return out.withColumnRenamed("id", id_col)
+    return blocks.groupBy(*key).cogroup(counted.groupBy("in_part", "in_block")).applyInArrow(join, result).withColumnRenamed("id", id_col)

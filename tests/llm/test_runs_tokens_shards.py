@@ -60,7 +60,9 @@ def test_runs_equal_brute_force(spark):
     assert got == want
 
 
-def test_aligned_tokens_equal_brute_force(spark, tokenizers_dir, monkeypatch):
+@pytest.mark.parametrize("sent_pairs", [0, 1_000_000])
+def test_aligned_tokens_equal_brute_force(spark, tokenizers_dir, monkeypatch, sent_pairs):
+    monkeypatch.setattr(token_alignment, "SENT_PAIRS", sent_pairs)
     monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 200)  # several blocks, whose counts must add up
     first, second = f"{tokenizers_dir}/byte_bpe_50k.json", f"{tokenizers_dir}/piece_bpe_32k.model"
     rng = random.Random(6)
