@@ -40,12 +40,13 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from . import perfect_hash
+from .recent import Recent
 from .text import chunks, slices
 
 SHARD_BYTES = 4 << 20
 SHARD_DOCS = 1 << 14
-#: Chunks a Python worker remembers before it starts anew.
-REMEMBERED = 600_000
+#: Chunks a Python worker remembers at least, once it has seen as many.
+REMEMBERED = 400_000
 #: White space other than U+0009 to U+000D and space: a text with it isn't cut into chunks.
 OTHER_SPACE = "[\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
 
@@ -69,7 +70,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
-        self.known: dict[bytes, bytes] = {}
+        self.known = Recent(lambda new: self._encoded([x.decode() for x in new]), REMEMBERED)
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -82,12 +83,7 @@ class Encoder:
         plain = texts.filter(pa.array(~odd)) if odd.any() else texts
         pieces, of_text = chunks(plain)
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [x for x in distinct if x not in self.known]
-        self.known.update(zip(new, self._encoded([x.decode() for x in new]), strict=True))
-        ids = pa.array([self.known[x] for x in distinct], pa.large_binary()).take(coded.indices)
+        ids = pa.array(self.known(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
         ends = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset :] if len(ids) else np.zeros(1, np.int64)
         out = pa.Array.from_buffers(pa.large_binary(), len(plain), [None, pa.py_buffer(ends[of_text]), ids.buffers()[2] if len(ids) else pa.py_buffer(b"")])
         if not odd.any():

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .recent import Recent
 from .text import slices, words
 
 #: Terms that can stand for each other, by kind.
@@ -37,9 +39,11 @@ BEGINNINGS = (4, 5, 6)
 TRAINING_DOCS = 20_000
 FEATURES = 4_000
 TRIMMED = ".,;:!?\"'()[]{}<>*_-|"
+#: Words a Python worker remembers at least, once it has seen as many.
+REMEMBERED = 100_000
+NONE: frozenset[str] = frozenset()
 
 
-@lru_cache(maxsize=500_000)
 def features(word: str) -> tuple[str, ...]:
     """A word's features: itself, and its beginnings unless it is an identity term."""
     word = word.lower().strip(TRIMMED)
@@ -56,61 +60,51 @@ class Model:
     bias: float
 
     @cached_property
-    def known(self) -> dict[bytes, frozenset[str]]:
-        return {}
+    def known(self) -> Recent[bytes, frozenset[str]]:
+        """The features of words that have a weight."""
+        return Recent(lambda new: [frozenset(x for x in features(w.decode()) if x in self.weights) or NONE for w in new], REMEMBERED)
 
     def log_odds(self, texts: pa.Array) -> np.ndarray:
         """Each feature counts once a text."""
         pieces, of_text = words(texts)
         coded = pieces.dictionary_encode()
-        if len(self.known) > 1_000_000:
-            self.known.clear()
-        distinct = coded.dictionary.to_pylist()
-        for word in distinct:
-            if word not in self.known:
-                self.known[word] = frozenset(x for x in features(word.decode()) if x in self.weights)
-        used = np.fromiter((bool(self.known[x]) for x in distinct), bool, len(distinct))
+        of_word = self.known(coded.dictionary.to_pylist())
+        used = np.fromiter(map(bool, of_word), bool, len(of_word))
         codes = coded.indices.to_numpy()
         places = np.flatnonzero(used[codes]) if len(codes) else codes
         found: dict[int, set[str]] = {}
         for text, code in zip((np.searchsorted(of_text, places, side="right") - 1).tolist(), codes[places].tolist(), strict=True):
-            found.setdefault(text, set()).update(self.known[distinct[code]])
+            found.setdefault(text, set()).update(of_word[code])
         scores = np.full(len(texts), self.bias)
         for text, own in found.items():
             scores[text] += sum(self.weights[x] for x in sorted(own))
         return scores
 
 
-def swapped(own: set[str]) -> set[str]:
-    """The features of a text after every identity term gave way to the next of its kind."""
-    out = set()
-    for x in own:
-        kind = IDENTITY.get(x[1:]) if x[0] == "=" else None
-        out.add(f"={kind[(kind.index(x[1:]) + 1) % len(kind)]}" if kind else x)
-    return out
+def swapped(terms: set[str]) -> set[str]:
+    """Identity terms after each gave way to the next of its kind."""
+    return {kind[(kind.index(x) + 1) % len(kind)] for x in terms for kind in [IDENTITY[x]]}
 
 
-def fit(texts: list[set[str]], labels: np.ndarray, swap_penalty: float = 10.0, shrink: float = 1e-5, rounds: int = 400) -> Model:
-    """Logistic regression on feature sets, with the squared score change under ``swapped`` as a penalty.
+def fit(texts: pa.ListArray, labels: np.ndarray, swap_penalty: float = 10.0, shrink: float = 1e-5, rounds: int = 400) -> Model:
+    """Logistic regression on the different features of each text, with the squared score change under ``swapped`` as a penalty.
 
     ``swap_penalty`` 0 gives plain logistic regression.  Without any labelled text the model scores 0.5 throughout.
     """
     if not len(texts):
         return Model({}, 0.0)
-    other = [swapped(x) if any(y[1:] in IDENTITY for y in x) else x for x in texts]
-    names = sorted(set().union(*texts, *other))
-    number = {x: i for i, x in enumerate(names)}
-
-    def entries(rows: list[set[str]]) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-        columns = np.fromiter((number[x] for own in rows for x in sorted(own)), np.int64, sizes.sum())
-        return np.repeat(np.arange(len(rows)), sizes), columns
-
-    row, column = entries(texts)
+    coded = texts.flatten().dictionary_encode()
+    column = coded.indices.to_numpy()
+    row = np.repeat(np.arange(len(texts)), np.diff(texts.offsets.to_numpy()))
+    number = {x: i for i, x in enumerate(coded.dictionary.to_pylist())}
+    names = {i: x[1:] for x, i in number.items() if x[0] == "=" and x[1:] in IDENTITY}
+    terms: dict[int, set[str]] = {}
+    for place in np.flatnonzero(np.isin(column, list(names))).tolist():
+        terms.setdefault(int(row[place]), set()).add(names[int(column[place])])
     # All that a swap doesn't touch cancels out of the change, so only the terms lost and gained are summed.
-    lost_row, lost = entries([x - y for x, y in zip(texts, other, strict=True)])
-    gained_row, gained = entries([y - x for x, y in zip(texts, other, strict=True)])
-    n, w = len(texts), np.zeros(len(names) + 1)
+    moved = [[(i, number.setdefault(f"={x}", len(number))) for i, own in terms.items() for x in sorted(change(own, swapped(own)))] for change in (set.difference, lambda a, b: b - a)]
+    (lost_row, lost), (gained_row, gained) = (np.array(x, np.int64).reshape(-1, 2).T for x in moved)
+    n, w = len(texts), np.zeros(len(number) + 1)
     rate = np.clip(labels.mean(), 1 / (n + 2), 1 - 1 / (n + 2))
     w[-1] = np.log(rate / (1 - rate))
     speed = np.full(len(w), 1e-8)
@@ -122,8 +116,8 @@ def fit(texts: list[set[str]], labels: np.ndarray, swap_penalty: float = 10.0, s
         pull = 2 * swap_penalty * change / n
         slope = shrink * w
         slope[-1] = error.sum()
-        slope[:-1] += np.bincount(column, error[row], len(names))
-        slope[:-1] += np.bincount(lost, pull[lost_row], len(names)) - np.bincount(gained, pull[gained_row], len(names))
+        slope[:-1] += np.bincount(column, error[row], len(number))
+        slope[:-1] += np.bincount(lost, pull[lost_row], len(number)) - np.bincount(gained, pull[gained_row], len(number))
         momentum = 0.9 * momentum + 0.1 * slope
         speed = 0.99 * speed + 0.01 * slope**2
         w -= 0.1 * (momentum / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-8)
@@ -142,18 +136,17 @@ def train(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            own = []
-            for text in part.column("text").to_pylist():
-                own.append(sorted({x for word in set((text or "").split()) for x in features(word)}))
+            pieces, of_text = words(part.column("text"))
+            coded = pieces.dictionary_encode()
+            of_word, codes = [features(x.decode()) for x in coded.dictionary.to_pylist()], coded.indices.to_numpy()
+            own = [sorted({x for code in set(codes[a:b].tolist()) for x in of_word[code]}) for a, b in pairwise(of_text.tolist())]
             yield pa.RecordBatch.from_arrays([part.column("id").cast(pa.int64()), part.column("label"), pa.array(own, pa.list_(pa.string()))], ["id", "label", "features"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Fit in one task: the sample is bounded. The weight without a feature is the bias."""
-        own, labels = [], []
-        for batch in batches:
-            own += map(set, batch.column("features").to_pylist())
-            labels += batch.column("label").to_pylist()
-        model = fit(own, np.array(labels, float), **how)
+        whole = pa.Table.from_batches(batches, pa.schema([("id", pa.int64()), ("label", pa.int32()), ("features", pa.list_(pa.string()))])).combine_chunks()
+        own = whole["features"].combine_chunks()
+        model = fit(own, whole["label"].to_numpy().astype(float), **how)
         weights = [*model.weights.items(), (None, model.bias)]
         yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in weights], pa.string()), pa.array([w for _, w in weights], pa.float64())], ["feature", "weight"])
 
@@ -162,7 +155,7 @@ def train(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col
     try:
         total = rows.agg(F.count("*").alias("n"), F.avg("label").alias("rate")).first()
         if not total["n"]:
-            return fit([], np.zeros(0))
+            return Model({}, 0.0)
         n, rate = F.count("*"), float(np.clip(total["rate"], 1e-6, 1 - 1e-6))
         tie = F.abs(F.sum("label") - n * rate) / F.sqrt(n * rate * (1 - rate))
         tied = rows.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(n.alias("n"), tie.alias("tie"))
