@@ -35,8 +35,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes to its share of words."""
-    mixed = mixing.mix(docs.withColumn("_size", mixing.word_count(F.col("text"))), size_col="_size")
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    # The columns travel together, so that their names can't clash with the mix's own.
+    rows = docs.select(F.struct("*").alias("_row"), "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    return mixing.mix(rows).select(F.explode(F.array_repeat("_row", F.col("copies").cast("int"))).alias("_row")).select("_row.*")
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -104,8 +104,8 @@ def mix(
     budgets.  Within a source every length is taken in proportion; which
     documents of a length get the extra copy is decided by a seeded hash of
     the id, so reruns agree.  A row without words costs nothing and is
-    taken with its length group.  Repeated rows count one by one.  Names of
-    other columns don't matter unless they equal the three that are added.
+    taken with its length group.  Repeated rows count one by one.  A column
+    of ``docs`` that is called like one of the three added gives way to it.
     """
     group = F.struct(F.col(source_col).isNull().alias("none"), F.coalesce(source_col, F.lit("")).alias("name"))
     # A length group can hold very many equal documents: it is ranked in up to 1024 parts by the hash.
@@ -124,4 +124,5 @@ def mix(
     rank = F.row_number().over(Window.partitionBy("group", "size", "part").orderBy("order", "id"))
     ranked = rows.withColumn("rank", rank).join(parts.drop("n"), ["group", "size", "part"])
     copies = F.col("base") + (F.col("before") + F.col("rank") <= F.col("extra")).cast("long")
-    return ranked.select("row.*", "source_size", "target", copies.alias("copies"))
+    kept = [F.col("row").getField(x).alias(x) for x in docs.columns if x.lower() not in ("source_size", "target", "copies")]
+    return ranked.select(*kept, "source_size", "target", copies.alias("copies"))

@@ -20,14 +20,18 @@ from .stored import stored
 from .text import slices
 
 KINDS = ("email", "ip", "card", "phone")
+_LOCAL = "[A-Za-z0-9._%+-]"
+#: No pattern gives back characters it took, and none but the one for e-mail addresses can start inside
+#: a row of its own characters, so that very long rows are read once.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+){3}"),
-    "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
+    "email": re.compile(rf"{_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
+    "card": re.compile(r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+_NEXT_EMAIL = re.compile(rf"(?<!{_LOCAL}){PATTERNS['email'].pattern}")
 #: What may be an identifier: something at something, or six digits and more.
-CANDIDATE = re.compile(r"(?<![^\s<(\"'])[^\s@<>]+@[^\s@<>]*\w|(?<![\w.])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){5,}(?!\w)")
+CANDIDATE = re.compile(r"(?<![^\s<(\"'])[^\s@<>(\"']++@[^\s@<>]*\w|(?<![\w.])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){5,}(?!\w)")
 #: Different known identifiers that a pattern needs, and their least share of them and all that speaks
 #: against it: identifiers of another kind, and values whose form the kind doesn't allow.
 SUPPORT = 3
@@ -47,19 +51,28 @@ def luhn(digits: str) -> bool:
 def _holds(kind: str, found: str) -> bool:
     digits = re.sub("[^0-9]", "", found)
     if kind == "ip":
-        return all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in found.split("."))
+        return all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in found.split(".")))
     if kind == "card":
         return 16 <= len(digits) <= 19 and luhn(digits)
     return kind == "email" or 8 <= len(digits) <= 15
 
 
+def _emails(text: str) -> Iterator[re.Match]:
+    """Addresses from left to right; one can start right behind another, otherwise only where a row of its characters does."""
+    found = _NEXT_EMAIL.search(text)
+    while found:
+        yield found
+        found = PATTERNS["email"].match(text, found.end()) or _NEXT_EMAIL.search(text, found.end())
+
+
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(number of the kind, start, end) of all that the fixed patterns find, by kind, then start."""
     out = []
     for number, (kind, pattern) in enumerate(PATTERNS.items()):
         if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
             continue
-        out += [(number, *m.span()) for m in pattern.finditer(text) if _holds(kind, m[0])]
+        found = _emails(text) if kind == "email" else pattern.finditer(text)
+        out += [(number, *m.span()) for m in found if _holds(kind, m[0])]
     return out
 
 
@@ -74,9 +87,11 @@ def _fits(value: str) -> list[int]:
 
 def _mentions(text: str, base: list[tuple[int, int, int]]) -> list[dict]:
     """Seeds and candidates with the words around them."""
-    taken = sorted((a, b) for _, a, b in base)
+    taken = bytearray(len(text))
+    for _, a, b in base:
+        taken[a:b] = b"\1" * (b - a)
     places = [(a, b, kind) for kind, a, b in base]
-    places += [(*m.span(), None) for m in CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, b in taken)]
+    places += [(*m.span(), None) for m in CANDIDATE.finditer(text) if taken.find(1, *m.span()) < 0]
     out = []
     for a, b, kind in places:
         left, right = text[max(0, a - 80) : a].lower().split()[-2:], text[b : b + 40].lower().split()[:1]
@@ -125,7 +140,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     exclusive, by kind, then start.  A NULL text is empty.  Ids may be NULL or
     repeat, other columns aren't read.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,15 +150,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 own = base_spans(text or "")
                 base.append([dict(zip(("kind", "start", "end"), x, strict=True)) for x in own])
                 mentions.append(_mentions(text or "", own))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(base, pa.list_(_SPAN)), pa.array(mentions, pa.list_(_MENTION))], ["id", "base", "mentions"])
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("row"), pa.array(base, pa.list_(_SPAN)), pa.array(mentions, pa.list_(_MENTION))], ["id", "row", "base", "mentions"])
 
     span = "array<struct<kind: int, start: int, end: int>>"
     mention = "array<struct<start: int, end: int, value: string, seed: int, fits: array<int>, contexts: array<string>>>"
-    found = stored(rows.mapInArrow(read, f"id {kind}, base {span}, mentions {mention}"), "mentions")
+    found = stored(rows.mapInArrow(read, f"id {kind}, row long, base {span}, mentions {mention}"), "mentions")
     values = _discovered(found.select(F.inline("mentions")))
-    own = found.where(F.exists("mentions", lambda x: x["seed"].isNull())).select("id", F.inline("mentions")).where("seed is null")
-    more = own.join(values, "value").groupBy("id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more"))
+    own = found.where(F.exists("mentions", lambda x: x["seed"].isNull())).select("row", F.inline("mentions")).where("seed is null")
+    more = own.join(values, "value").groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more"))
     everything = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(span))))
     found_kinds = F.transform("base", lambda x: x["kind"])
     counts = [(F.size("base") - F.size(F.array_remove(found_kinds, i))).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
-    return found.join(more, "id", "left").select(F.col("id").alias(id_col), *counts, _listed(F.col("base")).alias("base"), _listed(everything).alias("spans"))
+    return found.join(more, "row", "left").select(F.col("id").alias(id_col), *counts, _listed(F.col("base")).alias("base"), _listed(everything).alias("spans"))

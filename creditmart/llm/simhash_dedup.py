@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from .components import connected_components
 from .stored import stored
@@ -58,14 +59,18 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shingles' XXH64 values have it.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
+    return _with_bits(rows, "text", "bits", shingle_words).drop("text")
+
+
+def _with_bits(docs: DataFrame, text_col: str, bits_col: str, shingle_words: int) -> DataFrame:
+    """``docs`` with the fingerprint of every text as a last column."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            bits = _fingerprints(part.column("text"), shingle_words)
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(bits)], ["id", "bits"])
+        for part in slices(batches, text_col):
+            bits = pa.array(_fingerprints(part.column(text_col), shingle_words))
+            yield pa.RecordBatch.from_arrays([*part.columns, bits], [*part.schema.names, bits_col])
 
-    return rows.mapInArrow(cut, f"id {kind}, bits bigint")
+    return docs.mapInArrow(cut, StructType([*docs.schema.fields, StructField(bits_col, LongType())]))
 
 
 def _segments(max_bits: int) -> list[tuple[int, int]]:
@@ -102,13 +107,15 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
 
 def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
-    """The group of every fingerprint: ``bits``, ``component_id``."""
+    """The group of every fingerprint: ``bits``, ``component_id``, and ``chosen``, true for one of the group's fingerprints that has this id."""
     nodes = stored(prints.groupBy("bits").agg(F.min("id").alias("first")), "distinct-fingerprints")
     roots = connected_components(close_pairs(nodes, max_bits), "a", "b")
     linked = nodes.join(roots, nodes["bits"] == roots["node"]).select("bits", "root", "first")
-    smallest = linked.groupBy("root").agg(F.min("first").alias("component"))
-    groups = nodes.join(linked.join(smallest, "root").select("bits", "component"), "bits", "left")
-    return groups.select("bits", F.coalesce("component", "first").alias("component_id"))
+    named = F.struct(F.col("first").isNull().alias("none"), "first", "bits")
+    smallest = linked.groupBy("root").agg(F.min(named).alias("best"))
+    groups = nodes.join(linked.join(smallest, "root").select("bits", "best"), "bits", "left")
+    alone = F.col("best").isNull()
+    return groups.select("bits", F.when(alone, F.col("first")).otherwise(F.col("best.first")).alias("component_id"), (alone | (F.col("best.bits") == F.col("bits"))).alias("chosen"))
 
 
 def near_duplicate_groups(
@@ -123,7 +130,7 @@ def near_duplicate_groups(
     without words form one group with fingerprint 0.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    return prints.join(_groups(prints, max_bits), "bits").select(
+    return prints.join(_groups(prints, max_bits).drop("chosen"), "bits").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -133,11 +140,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Rows that repeat the kept id are reduced to one; rows with a NULL id stay
-    only when their group has no other id, and then as one row.
+    Of rows that share the kept id and its fingerprint one stays.  A row with
+    a NULL id stays only when its group has no other id.  Unlike texts always
+    stay, whether their ids are NULL, repeated or neither.
     """
-    # Groups of fingerprints name the kept ids, so copies of one text never meet in a join.
-    groups = _groups(fingerprints(docs, id_col, text_col, shingle_words), max_bits)
-    keep = groups.select(F.col("component_id").alias("_kept")).distinct()
-    kept = docs.join(keep, docs[id_col].eqNullSafe(keep["_kept"]), "left_semi")
-    return kept.dropDuplicates([id_col])
+    marked = stored(_with_bits(docs, text_col, "_bits", shingle_words), "fingerprinted")
+    groups = _groups(marked.select(F.col(id_col).alias("id"), F.col("_bits").alias("bits")), max_bits).where("chosen")
+    # Copies of one text differ in their ids, so they don't meet in this join.
+    same = (marked["_bits"] == groups["bits"]) & marked[id_col].eqNullSafe(groups["component_id"])
+    return marked.join(groups, same, "left_semi").dropDuplicates([id_col, "_bits"]).drop("_bits")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -73,6 +74,12 @@ def test_dropping_near_duplicates_keeps_one_row_and_all_columns(docs):
     assert 0 in ids and 1 not in ids
 
 
+def test_unlike_texts_stay_whatever_their_ids(spark):
+    rows = [(None, " ".join(prose(20, 30))), (None, " ".join(prose(21, 30))), (5, " ".join(prose(22, 30))), (5, " ".join(prose(23, 30))), (6, " ".join(prose(24, 30)))]
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string")
+    assert sorted(simhash_dedup.drop_near_duplicates(docs).collect(), key=str) == sorted(docs.limit(5).collect(), key=str)
+
+
 def test_repeated_passages_equal_brute_force(docs):
     got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in substring_dedup.remove_repeated_passages(docs).collect()}
     first: dict[bytes, int] = {}
@@ -187,6 +194,33 @@ def test_identifiers_are_followed_through_any_number_of_contexts(spark):
     assert [r["doc_id"] for r in got if not r["spans"].startswith("phone:")] == []
 
 
+def test_base_spans_equal_the_plain_patterns():
+    # Random characters, of which some happen to form addresses and numbers.
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    rng = random.Random(8)
+    found = 0
+    for alphabet in ("a@._b", "10.", "0123456789 -", "+12 (.", "a1@.+- _"):
+        for _ in range(3000):
+            text = "".join(rng.choices(alphabet, k=rng.randint(0, 45)))
+            want = [(i, *m.span()) for i, (kind, p) in enumerate(plain.items()) for m in re.finditer(p, text) if personal_data._holds(kind, m[0])]
+            assert personal_data.base_spans(text) == want, text
+            found += len(want)
+    assert found > 1000
+
+
+@pytest.mark.parametrize("text", ["0" * 1_000_000 + ".1.1.1", "7" * 1_000_000 + "x", "a" * 1_000_000 + " @", "(" * 1_000_000 + "@", "+1 " * 300_000], ids=["zeros", "digits", "letters", "brackets", "plus"])
+def test_very_long_rows_of_characters_are_read_once(text):
+    personal_data._mentions(text, personal_data.base_spans(text))  # takes hours if read again from every character
+
+
+def test_learned_identifiers_stay_with_their_text(spark):
+    # Made-up phone numbers; one id is repeated and one is NULL.
+    rows = [(i, f"ring me at +49 30 555 1{i}{i}1 today") for i in range(4)]
+    rows += [(7, "ring me at 030 555 0199 today"), (7, "x"), (None, "and ring me at 030 555 0188 today")]
+    got = [(r["doc_id"], r["spans"]) for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("base = ''").collect()]
+    assert sorted(got, key=str) == [(7, ""), (7, "phone:11:23"), (None, "phone:15:27")]
+
+
 @pytest.mark.parametrize("text", ["", "no words of note"])
 def test_empty_tables(spark, text):
     empty = spark.createDataFrame([(1, text)], "doc_id long, text string").where("doc_id = 0")
