@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 DATE_TEXT_PATTERN = (
     r"^\s*(\d{4}-\d{1,2}-\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?\s*$"
 )
+# The same without a time of day, or with midnight.
+MIDNIGHT_TEXT_PATTERN = r"^\s*(\d{4}-\d{1,2}-\d{1,2})(?:[ T]0{1,2}:00(?::00(?:\.0{1,9})?)?)?\s*$"
 # The strict form accepted for job arguments: YYYY-MM-DD and nothing else.
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 # A plain decimal numeral (no exponent, no thousands separator), white space
@@ -41,6 +43,11 @@ def read_date(c: str | Column) -> Column:
     return F.try_to_date(_matched(_col(c), DATE_TEXT_PATTERN), "yyyy-M-d")
 
 
+def read_snapshot_date(c: str | Column) -> Column:
+    """Snapshot that ledger date text belongs to: its date, or NULL also for a time of day other than midnight."""
+    return F.try_to_date(_matched(_col(c), MIDNIGHT_TEXT_PATTERN), "yyyy-M-d")
+
+
 def read_iso_date(c: str | Column) -> Column:
     """Date for text that is exactly a real ``YYYY-MM-DD`` date, else NULL."""
     c = _col(c)

@@ -16,6 +16,7 @@ division stays FLOAT (cast both sides to DOUBLE first, as Spark does).
 from __future__ import annotations
 
 DATE_RE = r"^\s*(\d{4}-\d{1,2}-\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?\s*$"
+MIDNIGHT_RE = r"^\s*(\d{4}-\d{1,2}-\d{1,2})(?:[ T]0{1,2}:00(?::00(?:\.0{1,9})?)?)?\s*$"
 ISO_RE = r"^\d{4}-\d{2}-\d{2}$"
 NUM_RE = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*$"
 INT_RE = r"^\s*([+-]?\d*)"
@@ -33,10 +34,10 @@ SILVER = [
 GOLD = "loan_id, Customer_ID, label, label_def, snapshot_date"
 
 
-def read_date(c: str) -> str:
+def read_date(c: str, pattern: str = DATE_RE) -> str:
     return (
-        f"(CASE WHEN regexp_matches({c}, '{DATE_RE}') THEN "
-        f"CAST(try_strptime(regexp_extract({c}, '{DATE_RE}', 1), '%Y-%m-%d') AS DATE) END)"
+        f"(CASE WHEN regexp_matches({c}, '{pattern}') THEN "
+        f"CAST(try_strptime(regexp_extract({c}, '{pattern}', 1), '%Y-%m-%d') AS DATE) END)"
     )
 
 
@@ -116,14 +117,14 @@ latest_typed AS ({typed_select('latest', snapshot_is_date=True)}),
 
 MONTH_SILVER_CTES = f"""spine AS ({month_starts_sql()}),
 month_rows AS (
-  SELECT * FROM (SELECT * EXCLUDE (snapshot_date), {read_date('snapshot_date')} AS snapshot_date FROM loan_ledger)
+  SELECT * FROM (SELECT * EXCLUDE (snapshot_date), {read_date('snapshot_date', MIDNIGHT_RE)} AS snapshot_date FROM loan_ledger)
   WHERE snapshot_date IN (SELECT snapshot_date FROM spine)),
 month_typed AS ({typed_select('month_rows', snapshot_is_date=True)}),
 {silver_ctes('month_typed', 'msilver')}"""
 
 def _bronze_of(dates_sql: str) -> str:
     cols = ", ".join("snapshot_date" if c == "snapshot_date" else c for c in LEDGER)
-    return f"""SELECT {cols} FROM (SELECT * EXCLUDE (snapshot_date), {read_date('snapshot_date')} AS snapshot_date FROM loan_ledger)
+    return f"""SELECT {cols} FROM (SELECT * EXCLUDE (snapshot_date), {read_date('snapshot_date', MIDNIGHT_RE)} AS snapshot_date FROM loan_ledger)
 WHERE snapshot_date IN ({dates_sql})"""
 
 
@@ -209,7 +210,7 @@ SELECT loan_id, snapshot_date, installments_missed, first_missed_date, dpd
 FROM msilver WHERE mob = 6 AND installments_missed >= 1 AND dpd < 30"""
 
 ORACLES["null_dpd_report"] = f"""WITH all_rows AS (
-  SELECT * FROM (SELECT * EXCLUDE (snapshot_date), {read_date('snapshot_date')} AS snapshot_date FROM loan_ledger)
+  SELECT * FROM (SELECT * EXCLUDE (snapshot_date), {read_date('snapshot_date', MIDNIGHT_RE)} AS snapshot_date FROM loan_ledger)
   WHERE snapshot_date IS NOT NULL),
 all_typed AS ({typed_select('all_rows', snapshot_is_date=True)}),
 {silver_ctes('all_typed', 's')}

@@ -33,7 +33,7 @@ def job_arguments(description: str) -> argparse.ArgumentParser:
 
 
 def source_ledger(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_landing_csv(spark, args.csv) if args.csv else read_ledger(spark, args.data_dir)
+    return read_landing_csv(spark, args.csv, columns=None) if args.csv else read_ledger(spark, args.data_dir)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -19,25 +19,30 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.calendar import as_date, month_starts, parse_run_date
 from ..functions.delinquency import label_definition_name
-from ..functions.text import read_date
+from ..functions.text import read_snapshot_date
 from ..operators.labels import label_rows, labels_for_definitions
 from ..operators.silver import silver_rows
-from ..schemas import BRONZE_SCHEMA, GOLD_SCHEMA, LEDGER_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
+from ..schemas import BRONZE_SCHEMA, DERIVED_COLUMNS, GOLD_SCHEMA, LEDGER_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from ..sources.stores import (
     Mart,
+    all_other_columns,
     audit_rows,
     append_run_log,
     observed_counts,
+    other_columns_by_date,
     per_date_counts,
     read_bronze,
     read_gold,
     read_silver,
+    record_other_columns,
     write_audit,
     write_owned_partitions,
 )
+from ..sources.tables import other_columns
 
 LAYER_JOBS = ["bronze_ingest", "silver_loan_daily", "gold_label_store"]
 
@@ -59,16 +64,19 @@ def _record(spark: SparkSession, mart: Mart, audit: list | None, rows: list[tupl
 
 
 def bronze_rows(ledger: DataFrame, dates: Iterable[date]) -> DataFrame:
-    """Ledger rows whose snapshot date text reads as one of ``dates``.
+    """Ledger rows whose snapshot date text reads as one of ``dates``, at midnight if it has a time.
 
     Text is kept exactly as given; the snapshot date becomes the date.
-    Repeated rows, redeliveries and restatements are all kept.
+    Repeated rows, redeliveries and restatements are all kept.  Columns that
+    the ledger lacks are NULL; those beyond the standard ones are kept as text,
+    and get ``source_`` before their name if silver derives a column of that name.
     """
-    wanted = sorted(set(dates))
-    snap = read_date("snapshot_date")
-    return ledger.where(snap.isin(wanted)).select(
-        *[snap.alias("snapshot_date") if c == "snapshot_date" else F.col(c) for c in LEDGER_COLUMNS]
-    )
+    snap = read_snapshot_date("snapshot_date")
+    own = {"snapshot_date": snap}
+    own |= {c: F.lit(None).cast("long" if c == "batch_id" else "string") for c in LEDGER_COLUMNS if c not in ledger.columns}
+    derived = {c.lower() for c in DERIVED_COLUMNS}
+    others = [F.col(f"`{c}`").cast("string").alias(f"source_{c}" if c.lower() in derived else c) for c in other_columns(ledger)]
+    return ledger.where(snap.isin(sorted(set(dates)))).select(*(own.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS), *others)
 
 
 def write_bronze(
@@ -86,20 +94,22 @@ def write_bronze(
     """
     dates = sorted(set(dates))
     obs = Observation("bronze_rows")
-    out = (
-        bronze_rows(ledger, dates)
-        .hint("rebalance", "snapshot_date")
-        .observe(obs, *per_date_counts("snapshot_date", dates))
-    )
+    rows = bronze_rows(ledger, dates)
+    seen = other_columns_by_date(spark, mart)
+    others = list(dict.fromkeys([*all_other_columns(seen), *other_columns(rows)]))
+    rows = rows.withColumns({c: F.lit(None).cast("string") for c in others if c not in rows.columns}).select(*LEDGER_COLUMNS, *others)
+    out = rows.hint("rebalance", "snapshot_date").observe(obs, per_date_counts("snapshot_date", dates))
     write_owned_partitions(
         out,
         mart.bronze,
         ["snapshot_date"],
         owned=[{"snapshot_date": d} for d in dates],
         written=lambda: {(d,): n for d, n in observed_counts(obs, dates).items()},
-        schema=BRONZE_SCHEMA,
+        schema=StructType([*BRONZE_SCHEMA.fields, *(StructField(c, StringType()) for c in others)]),
         fmt="csv",
     )
+    if others:
+        record_other_columns(spark, mart, dates, others)
     counts = observed_counts(obs, dates)
     _record(spark, mart, audit, audit_rows(_run_id(run_id), "bronze", counts))
     return counts
@@ -119,18 +129,16 @@ def write_silver(
     """
     dates = sorted(set(dates))
     obs = Observation("silver_rows")
-    out = (
-        silver_rows(read_bronze(spark, mart, dates))
-        .select(*SILVER_COLUMNS)
-        .observe(obs, *per_date_counts("snapshot_date", dates))
-    )
+    rows = silver_rows(read_bronze(spark, mart, dates))
+    others = [c for c in rows.columns if c not in SILVER_COLUMNS]
+    out = rows.select(*SILVER_COLUMNS, *others).observe(obs, per_date_counts("snapshot_date", dates))
     write_owned_partitions(
         out,
         mart.silver,
         ["snapshot_date"],
         owned=[{"snapshot_date": d} for d in dates],
         written=lambda: {(d,): n for d, n in observed_counts(obs, dates).items()},
-        schema=SILVER_SCHEMA,
+        schema=StructType([*SILVER_SCHEMA.fields, *(StructField(c, StringType()) for c in others)]),
     )
     counts = observed_counts(obs, dates)
     _record(spark, mart, audit, audit_rows(_run_id(run_id), "silver", counts))
@@ -157,9 +165,9 @@ def write_gold(
     name = label_definition_name(dpd, mob)
     read_obs, label_obs = Observation("gold_input"), Observation("gold_labels")
     silver = read_silver(spark, mart, dates).observe(
-        read_obs, *per_date_counts("snapshot_date", dates)
+        read_obs, per_date_counts("snapshot_date", dates)
     )
-    out = label_rows(silver, dpd, mob).observe(label_obs, *per_date_counts("snapshot_date", dates))
+    out = label_rows(silver, dpd, mob).observe(label_obs, per_date_counts("snapshot_date", dates))
     write_owned_partitions(
         out,
         mart.gold,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_spine, month_starts
+from ..functions.text import read_snapshot_date
 from ..operators import approx, label_analysis, portfolio, quality, versions
 from ..operators.labels import label_rows, labels_for_definitions
 from ..operators.silver import silver_rows
@@ -266,8 +267,7 @@ def float_overcount_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_dpd_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows in arrears with no derivable days past due."""
     ledger = read_ledger(spark, data_dir)
-    snap = versions.with_read_snapshot_date(ledger)
-    every_date = snap.where(F.col("_snapshot").isNotNull()).withColumn("snapshot_date", F.col("_snapshot")).drop("_snapshot")
+    every_date = ledger.withColumn("snapshot_date", read_snapshot_date("snapshot_date")).where("snapshot_date is not null")
     return portfolio.null_dpd_report(silver_rows(every_date))
 
 

@@ -118,6 +118,8 @@ AUDIT_SCHEMA = StructType(
     ]
 )
 
+OTHER_COLUMNS_SCHEMA = "snapshot_date date, names array<string>, recorded_at timestamp"
+
 RUN_LOG_SCHEMA = StructType(
     [
         StructField("run_id", LongType()),

@@ -7,12 +7,16 @@ Layout under a mart root (any Hadoop-compatible path)::
     gold/label_def=NAME/snapshot_date=YYYY-MM-DD/    default labels
     audit/                                           rows loaded per layer and date
     run_log/                                         one row per job run and date
+    other_columns/                                   columns beyond the standard ones, by date
 
 Every layer write is one partitioned write that replaces only the partitions
 the run owns (dynamic partition overwrite); an owned partition that receives no
 rows is overwritten with an empty file so that its old rows disappear.  Reads
-name a fixed schema, so an empty or cleared store still reads with all of its
+name their schema, so an empty or cleared store still reads with all of its
 columns, and filters on partition columns prune directories.
+
+Sources may bring further columns over time.  Bronze and silver keep them as
+text; a date written before a column appeared reads with NULL in it.
 """
 
 from __future__ import annotations
@@ -24,16 +28,17 @@ from datetime import date, datetime, timezone
 from functools import reduce
 from operator import and_, or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..schemas import (
     AUDIT_SCHEMA,
-    BRONZE_SCHEMA,
     GOLD_COLUMNS,
     GOLD_SCHEMA,
     LEDGER_COLUMNS,
+    OTHER_COLUMNS_SCHEMA,
     RUN_LOG_SCHEMA,
     SILVER_COLUMNS,
     SILVER_SCHEMA,
@@ -111,6 +116,10 @@ class Mart:
     def run_log(self) -> str:
         return f"{self.root}/run_log"
 
+    @property
+    def other_columns(self) -> str:
+        return f"{self.root}/other_columns"
+
     @property
     def checked(self) -> str:
         """Validated ledger rows: ``table=quarantine`` and ``table=clean`` partitions."""
@@ -129,19 +138,18 @@ def partition_path(root: str, spec: Mapping[str, object]) -> str:
     return root + "".join(f"/{k}={_partition_value(v)}" for k, v in spec.items())
 
 
-def per_date_counts(column: str | Column, dates: Iterable[date]) -> list[Column]:
-    """One count expression per calendar date, for an :class:`Observation`.
+def per_date_counts(column: str, dates: Iterable[date]) -> Column:
+    """Rows for each date, as one aggregate of an :class:`Observation` whatever the number of dates.
 
-    The calendar of a run is small (one entry per month), so this stays a
-    handful of aggregate expressions evaluated while the data streams past.
+    The function is exact as long as it may track more values than there are.
     """
-    c = F.col(column) if isinstance(column, str) else column
-    return [F.count_if(c == F.lit(d)).alias(d.isoformat()) for d in dates]
+    n = len(set(dates)) + 1
+    return F.expr(f"approx_top_k(`{column}`, {n}, {max(64, 4 * n)})").alias("per_date")
 
 
 def observed_counts(observation: Observation, dates: Iterable[date]) -> dict[date, int]:
-    got = observation.get
-    return {d: int(got.get(d.isoformat(), 0) or 0) for d in dates}
+    found = {r["item"]: r["count"] for r in observation.get["per_date"] or []}
+    return {d: found.get(d, 0) for d in dates}
 
 
 def _empty(spark: SparkSession, schema: StructType, drop: Iterable[str]) -> DataFrame:
@@ -237,29 +245,73 @@ def read_or_empty(spark: SparkSession, root: str, schema: StructType | str, fmt:
         return spark.createDataFrame([], schema)
 
 
+def other_columns_by_date(spark: SparkSession, mart: Mart) -> dict[date, list[str]]:
+    """Columns beyond the standard ones that bronze holds for a date; only dates with a record, one row each."""
+    record = read_or_empty(spark, mart.other_columns, OTHER_COLUMNS_SCHEMA)
+    latest = record.groupBy("snapshot_date").agg(F.max_by("names", "recorded_at").alias("names"))
+    return {r["snapshot_date"]: r["names"] for r in latest.collect()}
+
+
+def all_other_columns(by_date: Mapping[date, list[str]]) -> list[str]:
+    """Every column beyond the standard ones that some date has; later ones stand behind earlier ones."""
+    longest = sorted(by_date.values(), key=len, reverse=True)
+    return list(dict.fromkeys(c for names in longest for c in names))
+
+
+def record_other_columns(spark: SparkSession, mart: Mart, dates: Iterable[date], names: list[str]) -> None:
+    rows = [(d, names, _now()) for d in dates]
+    spark.createDataFrame(rows, OTHER_COLUMNS_SCHEMA).coalesce(1).write.mode("append").parquet(mart.other_columns)
+
+
+def _bronze_files(spark: SparkSession, root: str, names: list[str] | None) -> DataFrame:
+    """Bronze rows whose files have the given data columns; None takes the names from a file's header.
+
+    The header of every file that is read must agree.
+    """
+    standard = [c for c in LEDGER_COLUMNS if c != "snapshot_date"]
+    if names is None:
+        try:
+            names = [c for c in spark.read.options(**CSV_READ_OPTIONS).csv(root).columns if c != "snapshot_date"]
+        except AnalysisException:  # nothing written yet
+            names = standard
+        names = names if set(names) == set(standard) else standard
+    schema = StructType([StructField(c, LongType() if c == "batch_id" else StringType()) for c in names])
+    df = read_or_empty(spark, root, schema, "csv")
+    if "snapshot_date" not in df.columns:
+        df = df.withColumn("snapshot_date", F.lit(None))
+    return df.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+
+
 def read_bronze(spark: SparkSession, mart: Mart, dates: Iterable[date] | None = None) -> DataFrame:
     """Bronze rows as text (the snapshot date typed), optionally for some dates.
 
-    The CSV files hold the data columns only; ``snapshot_date`` comes from the
-    partition folders.  Naming only the data columns lets the same read work
-    for a batch-written store and for a streaming file sink's output.
+    Columns are bound by header name.  The CSV files hold the data columns
+    only; ``snapshot_date`` comes from the partition folders.
     """
-    data_schema = StructType([f for f in BRONZE_SCHEMA.fields if f.name != "snapshot_date"])
-    df = read_or_empty(spark, mart.bronze, data_schema, "csv")
-    if "snapshot_date" not in df.columns:
-        df = df.withColumn("snapshot_date", F.lit(None).cast("date"))
-    df = df.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+    by_date = other_columns_by_date(spark, mart)
+    if not any(by_date.values()):
+        df = _bronze_files(spark, mart.bronze, None)
+    else:
+        standard, day = [c for c in LEDGER_COLUMNS if c != "snapshot_date"], F.col("snapshot_date")
+        layouts: dict[tuple[str, ...], list[date]] = {}
+        for d, names in by_date.items():
+            layouts.setdefault(tuple(names), []).append(d)
+        parts = [_bronze_files(spark, mart.bronze, standard).where(~day.isin(list(by_date)))]
+        parts += [_bronze_files(spark, mart.bronze, [*standard, *names]).where(day.isin(own)) for names, own in layouts.items()]
+        df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     if dates is not None:
         df = df.where(F.col("snapshot_date").isin(list(dates)))
-    return df.select(*LEDGER_COLUMNS)
+    return df.select(*LEDGER_COLUMNS, *all_other_columns(by_date))
 
 
 def read_silver(spark: SparkSession, mart: Mart, dates: Iterable[date] | None = None) -> DataFrame:
     """Silver rows with their full schema, optionally for some dates."""
-    df = read_or_empty(spark, mart.silver, SILVER_SCHEMA, "parquet")
+    others = all_other_columns(other_columns_by_date(spark, mart))
+    schema = StructType([*SILVER_SCHEMA.fields, *(StructField(c, StringType()) for c in others)])
+    df = read_or_empty(spark, mart.silver, schema, "parquet")
     if dates is not None:
         df = df.where(F.col("snapshot_date").isin(list(dates)))
-    return df.select(*SILVER_COLUMNS)
+    return df.select(*SILVER_COLUMNS, *others)
 
 
 def read_gold(

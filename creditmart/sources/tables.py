@@ -21,9 +21,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def other_columns(ledger: DataFrame) -> list[str]:
+    """Columns of a ledger beyond the standard ones."""
+    return [c for c in ledger.columns if c not in LEDGER_COLUMNS]
+
+
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw loan ledger: every column text except ``batch_id``."""
-    return read_table(spark, data_dir, "loan_ledger").select(*LEDGER_COLUMNS)
+    """Raw loan ledger: text columns and ``batch_id``, then any other columns that the source has."""
+    ledger = read_table(spark, data_dir, "loan_ledger")
+    return ledger.select(*LEDGER_COLUMNS, *other_columns(ledger))
 
 
 def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
