@@ -84,6 +84,21 @@ def read_decimal(c: str | Column, precision: int = 28, scale: int = 9) -> Column
     return numeral(c).try_cast(f"decimal({precision},{scale})")
 
 
+def aligned_integers(*texts: str | Column) -> tuple[list[Column], Column]:
+    """Decimal numerals as whole numbers of one common unit, and how many decimals that unit has.
+
+    Exact for any number of decimals as long as a number has 38 digits at most
+    in that unit; longer ones, and text that is no numeral, are NULL.
+    """
+    parts = []
+    for text in texts:
+        found = numeral(text)
+        decimals = F.rtrim(F.regexp_extract(found, r"\.(\d*)$", 1), F.lit("0"))
+        parts.append((F.when(found.startswith("-"), "-").otherwise(""), F.regexp_extract(found, r"^[+-]?(\d*)", 1), decimals))
+    unit = F.greatest(*(F.length(decimals) for _, _, decimals in parts)) if len(parts) > 1 else F.length(parts[0][2])
+    return [F.concat(sign, F.lit("0"), whole, F.rpad(decimals, unit, F.lit("0"))).try_cast("decimal(38,0)") for sign, whole, decimals in parts], unit
+
+
 def strip_blank(c: str | Column) -> Column:
     """Text with leading and trailing white space removed (NULL stays NULL)."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")

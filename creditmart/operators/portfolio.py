@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.delinquency import DPD_BUCKETS, dpd_bucket, dpd_flag
 from ..functions.delinquency import exact_installments_missed, installments_missed
-from ..functions.text import customer_key, read_date, read_decimal, read_float
+from ..functions.text import aligned_integers, customer_key, numeral, read_date, read_float
 
 _D = 30
 
@@ -164,9 +164,10 @@ def float_overcount_check(ledger: DataFrame) -> DataFrame:
     The float count divides the 32-bit float amounts as doubles and rounds up,
     as silver does; the exact count rounds up the exact quotient of the
     decimal values the texts denote, using integral division and the
-    remainder so that no rounding enters.
+    remainder so that no rounding enters.  Numbers too long for Spark's
+    decimals are divided as doubles.
     """
-    due_x, over_x = read_decimal("due_amt"), read_decimal("overdue_amt")
+    (due_x, over_x), _ = aligned_integers("due_amt", "overdue_amt")
     rows = ledger.select(
         "loan_id",
         read_date("snapshot_date").alias("snapshot_date"),
@@ -181,7 +182,8 @@ def float_overcount_check(ledger: DataFrame) -> DataFrame:
         & (F.col("_due_f") > 0)
         & F.col("_over_f").isNotNull()
     )
-    exact = exact_installments_missed("_over_x", "_due_x")
+    rounded = installments_missed(numeral("overdue_amt").cast("double"), numeral("due_amt").cast("double"))
+    exact = F.coalesce(exact_installments_missed("_over_x", "_due_x"), F.when(F.col("_over_x").isNull() | F.col("_due_x").isNull(), rounded))
     return (
         rows.withColumns(
             {

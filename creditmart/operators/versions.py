@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import read_date
-from ..schemas import LEDGER_COLUMNS
+from ..schemas import LEDGER_COLUMNS, SILVER_COLUMNS
 from .silver import silver_rows
 
 # The columns that make up one version of a loan snapshot.
@@ -28,6 +28,9 @@ VERSION_COLUMNS = [
     "balance",
 ]
 
+# Silver columns whose change makes a new version: all but the key, the file and the collectors' note.
+SILVER_VALUES = [c for c in SILVER_COLUMNS if c not in ("loan_id", "snapshot_date", "batch_id", "collection_note")]
+
 
 def with_read_snapshot_date(ledger: DataFrame, name: str = "_snapshot") -> DataFrame:
     return ledger.withColumn(name, read_date("snapshot_date"))
@@ -126,3 +129,62 @@ def conflicting_restatements(ledger: DataFrame) -> DataFrame:
     )
 
 
+
+
+def delivered_silver(ledger: DataFrame, batches: DataFrame) -> DataFrame:
+    """Silver rows of every loan snapshot as each file delivered it, with the file's ``received_at``."""
+    rows = with_read_snapshot_date(ledger).where(F.col("_snapshot").isNotNull()).withColumn("snapshot_date", F.col("_snapshot"))
+    return silver_rows(rows.select(*LEDGER_COLUMNS).join(batches.select("batch_id", "received_at"), "batch_id", "left"))
+
+
+def version_history(delivered: DataFrame) -> DataFrame:
+    """Every version of each loan snapshot with the time it was in force.
+
+    Files count in the order they were received, then by ``batch_id``; those
+    without ``received_at`` come first.  Neighbouring files that say the same
+    form one version.  Each version has its silver values; its number
+    ``version``; ``batch_id`` and ``known_from`` of its first file; ``known_to``,
+    when the next one came; ``is_current``; its number of ``files``; and
+    ``deliveries``, the files themselves, from which a later merge can start.
+    A file given twice counts once.
+    """
+    snapshot = Window.partitionBy("loan_id", "snapshot_date")
+    in_order = snapshot.orderBy(F.col("received_at").asc_nulls_first(), "batch_id")
+    values = F.struct(*SILVER_VALUES)
+    rows = delivered.select("loan_id", "snapshot_date", values.alias("values"), "received_at", "batch_id")
+    changed = ~F.col("values").eqNullSafe(F.lag("values").over(in_order))
+    rows = rows.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(in_order).cast("int"))
+    # Grouped as the window is, so nothing moves again.
+    files = F.array_sort(F.collect_set(F.struct(F.col("received_at").isNotNull().alias("listed"), "received_at", "batch_id")))
+    found = rows.groupBy("loan_id", "snapshot_date", "version").agg(F.first("values").alias("values"), files.alias("deliveries"))
+    found = found.withColumn("known_from", F.col("deliveries")[0]["received_at"])
+    after = snapshot.orderBy("version")
+    found = found.withColumn("known_to", F.lead("known_from").over(after)).withColumn("is_current", F.lead("version").over(after).isNull())
+    own = {"batch_id": F.col("deliveries")[0]["batch_id"]} | {c: F.col("values")[c] for c in SILVER_VALUES}
+    silver = [own.get(c, F.col(c)).alias(c) for c in SILVER_COLUMNS if c != "collection_note"]
+    return found.select(*silver, "version", "known_from", "known_to", "is_current", F.size("deliveries").cast("long").alias("files"), "deliveries")
+
+
+def deliveries_of(history: DataFrame) -> DataFrame:
+    """The rows that ``version_history`` was made from, one for each file and loan snapshot."""
+    rows = history.withColumn("file", F.explode("deliveries"))
+    return rows.select("loan_id", "snapshot_date", *SILVER_VALUES, F.col("file.received_at").alias("received_at"), F.col("file.batch_id").alias("batch_id"))
+
+
+def changed_rows(older: DataFrame, newer: DataFrame, key: list[str]) -> DataFrame:
+    """What turns ``older`` into ``newer``, two tables of the same columns in which ``key`` doesn't repeat.
+
+    One row for each key that differs: ``change`` is 'added', 'removed' or
+    'changed'; ``changed_columns`` names the columns that differ in a changed
+    row, sorted, and is NULL otherwise; the other columns hold the newer row,
+    or the older one if it was removed.  NULL equals NULL.
+    """
+    rest = sorted(c for c in newer.columns if c not in key)
+    a = older.select(*(F.col(c).alias(f"_{c}") for c in key), F.struct(*older.columns).alias("older"))
+    b = newer.select(*(F.col(c).alias(f"new_{c}") for c in key), F.struct(*older.columns).alias("newer"))
+    both = a.join(b, [F.col(f"_{c}").eqNullSafe(F.col(f"new_{c}")) for c in key], "full")
+    differ = F.filter(F.array(*(F.when(~F.col("older")[c].eqNullSafe(F.col("newer")[c]), c) for c in rest)), lambda x: x.isNotNull())
+    change = F.when(F.col("older").isNull(), "added").when(F.col("newer").isNull(), "removed").when(F.size("columns") > 0, "changed")
+    found = both.withColumn("columns", differ).withColumn("change", change).where("change is not null")
+    row = F.coalesce("newer", "older")
+    return found.select("change", F.when(F.col("change") == "changed", F.col("columns")).alias("changed_columns"), *(row[c].alias(c) for c in newer.columns))

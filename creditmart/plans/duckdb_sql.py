@@ -477,3 +477,79 @@ after AS (SELECT b.*, (SELECT min(n.snapshot_date) FROM panel n WHERE n.loan_id
 SELECT a.label_def, a.dpd, a.mob, a.vintage, count(*) AS labelled_bad, count(a.next_date) AS observed,
   count(*) FILTER (n.dpd >= a.dpd) AS still_bad, CASE WHEN count(a.next_date) > 0 THEN count(*) FILTER (n.dpd >= a.dpd) / count(a.next_date) END AS still_bad_rate
 FROM after a LEFT JOIN panel n ON n.loan_id = a.loan_id AND n.snapshot_date = a.next_date GROUP BY 1, 2, 3, 4"""
+
+
+def _current_ctes(name: str, keep: str) -> str:
+    """CTEs up to ``name``: the current panel of the ledger rows that ``keep`` lets through."""
+    return f"""{name}_l AS (
+  SELECT * EXCLUDE (rn, snap), snap AS snapshot_date FROM (
+    SELECT l.* EXCLUDE (snapshot_date), row_number() OVER (PARTITION BY l.loan_id, l.snap ORDER BY b.received_at DESC NULLS LAST, l.batch_id DESC) AS rn
+    FROM (SELECT *, {read_date('snapshot_date')} AS snap FROM loan_ledger) l LEFT JOIN ledger_batches b ON l.batch_id = b.batch_id
+    WHERE l.snap IS NOT NULL AND ({keep})) WHERE rn = 1),
+{name}_t AS ({typed_select(f'{name}_l', snapshot_is_date=True)}),
+{silver_ctes(f'{name}_t', name)}"""
+
+
+def _received_by(day: str) -> str:
+    return f"(b.received_at IS NULL OR b.received_at <= TIMESTAMPTZ '{day} 00:00:00+00')"
+
+
+_VALUES = [c for c in SILVER if c not in ("loan_id", "snapshot_date", "batch_id", "collection_note")]
+ORACLES["silver_version_history"] = f"""WITH files AS (
+  SELECT DISTINCT l.* EXCLUDE (snapshot_date, snap, collection_note), NULL AS collection_note, snap AS snapshot_date, b.received_at
+  FROM (SELECT *, {read_date('snapshot_date')} AS snap FROM loan_ledger) l LEFT JOIN ledger_batches b ON l.batch_id = b.batch_id WHERE snap IS NOT NULL),
+t AS ({typed_select('files', snapshot_is_date=True, extra=', received_at')}),
+{silver_ctes('t', 's', extra=', received_at')},
+marked AS (SELECT *, ({', '.join(_VALUES)}) IS DISTINCT FROM lag(({', '.join(_VALUES)})) OVER w OR row_number() OVER w = 1 AS starts
+  FROM s WINDOW w AS (PARTITION BY loan_id, snapshot_date ORDER BY received_at NULLS FIRST, batch_id)),
+numbered AS (SELECT *, CAST(sum(CAST(starts AS INT)) OVER (PARTITION BY loan_id, snapshot_date ORDER BY received_at NULLS FIRST, batch_id) AS INT) AS version FROM marked),
+sized AS (SELECT *, count(*) OVER (PARTITION BY loan_id, snapshot_date, version) AS files FROM numbered)
+SELECT {', '.join(c for c in SILVER if c != 'collection_note')}, version, timezone('UTC', received_at) AS known_from,
+  timezone('UTC', lead(received_at) OVER v) AS known_to, lead(version) OVER v IS NULL AS is_current, files
+FROM sized WHERE starts WINDOW v AS (PARTITION BY loan_id, snapshot_date ORDER BY version)"""
+
+_DIFFERENT = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in sorted(set(SILVER) - {"loan_id", "snapshot_date"}))
+ORACLES["silver_change_feed"] = f"""WITH {_current_ctes('o', _received_by('2024-03-01'))},
+{_current_ctes('n', "l.snap <> DATE '2023-07-01'")},
+j AS (SELECT CASE WHEN o.loan_id IS NULL THEN 'added' WHEN n.loan_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    list_filter([{_DIFFERENT}], lambda x: x IS NOT NULL) AS changed_columns,
+    {', '.join(f'CASE WHEN n.loan_id IS NULL THEN o.{c} ELSE n.{c} END AS {c}' for c in SILVER)}
+  FROM o FULL JOIN n ON o.loan_id = n.loan_id AND o.snapshot_date = n.snapshot_date)
+SELECT * REPLACE (CASE WHEN change = 'changed' THEN changed_columns END AS changed_columns) FROM j WHERE change <> 'changed' OR len(changed_columns) > 0"""
+
+_DECIMAL = {c: f"TRY_CAST(regexp_extract({c}, '{NUM_RE}', 1) AS DECIMAL(30,8))" for c in ("due_amt", "paid_amt", "overdue_amt")}
+ORACLES["arrears_rollforward_breaks"] = f"""WITH {LATEST_CTE},
+a AS (SELECT loan_id, snapshot_date, batch_id, {', '.join(f'{x} AS {c}' for c, x in _DECIMAL.items())} FROM latest),
+p AS (SELECT n.*, o.batch_id AS previous_batch_id, o.overdue_amt AS previous_overdue, n.overdue_amt - (o.overdue_amt + n.due_amt - n.paid_amt) AS difference
+  FROM a n JOIN a o ON o.loan_id = n.loan_id AND o.snapshot_date = CAST(n.snapshot_date - INTERVAL 1 MONTH AS DATE))
+SELECT loan_id, snapshot_date, batch_id, previous_batch_id, CAST(previous_overdue AS DOUBLE), CAST(due_amt AS DOUBLE), CAST(paid_amt AS DOUBLE),
+  CAST(overdue_amt AS DOUBLE), CAST(difference AS DOUBLE) FROM p WHERE difference <> 0"""
+ORACLES["arrears_age_from_history"] = f"""WITH {PANEL_CTES},
+r AS (SELECT p.* FROM panel p JOIN latest l ON p.loan_id = l.loan_id AND p.snapshot_date = l.snapshot_date WHERE {read_float('l.overdue_amt')} IS NOT NULL),
+a AS (SELECT *, (SELECT max(c.snapshot_date) FROM r c WHERE c.loan_id = r.loan_id AND c.snapshot_date < r.snapshot_date AND c.overdue_amt <= 0) AS clean FROM r WHERE overdue_amt > 0)
+SELECT loan_id, snapshot_date, clean, CAST(date_diff('day', clean, snapshot_date) AS INT), dpd, date_diff('day', clean, snapshot_date) > dpd FROM a"""
+
+_MONTH_ROWS = f"""spine AS ({month_starts_sql()}),
+m AS (SELECT l.* EXCLUDE (snapshot_date), l.day AS snapshot_date, {_received_by('RECEIVED')} AS early
+  FROM (SELECT *, {read_date('snapshot_date', MIDNIGHT_RE)} AS day FROM loan_ledger) l LEFT JOIN ledger_batches b ON l.batch_id = b.batch_id
+  WHERE l.day IN (SELECT snapshot_date FROM spine)),
+mt AS ({typed_select('m', snapshot_is_date=True, extra=', early')}),
+{silver_ctes('mt', 'ms', extra=', early')}"""
+ORACLES["late_file_refresh"] = f"""WITH {_MONTH_ROWS.replace('RECEIVED', '2024-09-01')},
+new AS (SELECT snapshot_date, count(DISTINCT batch_id) AS new_files, count(*) AS new_rows FROM m WHERE NOT early GROUP BY 1)
+SELECT n.*, count(*) FILTER (mob = 6 AND early), count(*) FILTER (mob = 6), count(*) FILTER (mob = 6 AND dpd >= 30 AND early), count(*) FILTER (mob = 6 AND dpd >= 30)
+FROM new n JOIN ms ON ms.snapshot_date = n.snapshot_date GROUP BY ALL"""
+ORACLES["versioned_layer_publish"] = f"""WITH {_MONTH_ROWS.replace('RECEIVED', '2024-03-01')}
+SELECT moment, layer, s.snapshot_date, count(ms.loan_id), count(DISTINCT ms.loan_id)
+FROM spine s CROSS JOIN (SELECT unnest([1, 2, 3]) AS moment) CROSS JOIN (SELECT unnest(['bronze', 'silver', 'gold']) AS layer)
+LEFT JOIN ms ON ms.snapshot_date = s.snapshot_date AND (early OR moment = 3) AND (layer <> 'gold' OR mob = 6) GROUP BY ALL"""
+ORACLES["csv_ledger_backfill"] = ORACLES["medallion_backfill"]
+ORACLES["evolving_schema_ingest"] = f"""WITH spine AS ({month_starts_sql()}),
+m AS (SELECT l.* EXCLUDE (snapshot_date, day, collection_note), l.day AS snapshot_date, CASE WHEN late THEN collection_note END AS collection_note,
+    CASE WHEN late THEN b.source_system END AS source_system
+  FROM (SELECT *, {read_date('snapshot_date', MIDNIGHT_RE)} AS day FROM loan_ledger) l
+  LEFT JOIN (SELECT *, received_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AS late FROM ledger_batches) b ON l.batch_id = b.batch_id
+  WHERE l.day IN (SELECT snapshot_date FROM spine)),
+mt AS ({typed_select('m', snapshot_is_date=True, extra=', source_system')}),
+{silver_ctes('mt', 'ms', extra=', source_system')}
+SELECT {', '.join(SILVER)}, source_system FROM ms"""

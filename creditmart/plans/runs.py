@@ -11,13 +11,14 @@ Parameters default to the standard backfill: month starts 2023-01-01 to
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_spine, month_starts
 from ..functions.text import read_snapshot_date
-from ..operators import approx, label_analysis, portfolio, quality, versions
+from ..operators import approx, arrears, default_risk, label_analysis, portfolio, quality, versions
 from ..operators.labels import label_rows, labels_for_definitions
 from ..operators.silver import silver_rows
 from ..operators.typing import enforce_schema as _enforce_schema
@@ -30,8 +31,9 @@ from ..sources.tables import (
     read_label_definitions,
     read_ledger,
 )
-from . import layers, restart
-from .silver_merge import merge_ledger_files, read_current_silver
+from . import layers, published_runs, refresh, restart
+from .history import merge_history, read_history
+from .silver_merge import change_feed, merge_ledger_files, read_current_silver, withdraw_dates
 
 START, END = date(2023, 1, 1), date(2024, 12, 1)
 DPD, MOB = 30, 6
@@ -443,3 +445,91 @@ def label_store_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per definition and vintage, how many bad labels the next observation confirms."""
     defs = active_label_definitions(read_label_definitions(spark, data_dir))
     return label_analysis.label_store_backtest(panel(spark, data_dir), defs, month_starts(START, END))
+
+
+# ---------------------------------------------------------------------------
+# Files that come late, and what changes with them
+
+
+def received_by(spark: SparkSession, data_dir: str, instant: datetime) -> DataFrame:
+    """Ledger rows of the files received by an instant, and of those that the manifest doesn't list."""
+    later = read_batches(spark, data_dir).where(F.col("received_at") > F.lit(instant)).select("batch_id")
+    return read_ledger(spark, data_dir).join(later, "batch_id", "left_anti")
+
+
+def late_file_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a mart from the files received by September 2024, then bring it up to date; return the rebuilt dates."""
+    mart, known = _mart(spark, "refresh"), received_by(spark, data_dir, datetime(2024, 9, 1, tzinfo=timezone.utc))
+    refresh.refresh(spark, known, mart, START, END, DPD, MOB)
+    return refresh.refresh(spark, read_ledger(spark, data_dir), mart, START, END, DPD, MOB)
+
+
+def silver_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history table after the files received by March 2024 and then all others were merged into it."""
+    path, ledger, batches = new_workspace(spark, "history"), read_ledger(spark, data_dir), read_batches(spark, data_dir)
+    known = received_by(spark, data_dir, datetime(2024, 3, 1, tzinfo=timezone.utc))
+    merge_history(spark, known, batches, path)
+    merge_history(spark, ledger.join(known.select("batch_id").distinct(), "batch_id", "left_anti"), batches, path)
+    return read_history(spark, path).drop("deliveries")
+
+
+def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in current silver since March 2024: later files were merged, and July 2023 was withdrawn."""
+    path, batches = new_workspace(spark, "change-feed"), read_batches(spark, data_dir)
+    older = merge_ledger_files(spark, received_by(spark, data_dir, datetime(2024, 3, 1, tzinfo=timezone.utc)), batches, path)
+    merge_ledger_files(spark, read_ledger(spark, data_dir), batches, path)
+    withdraw_dates(spark, path, [date(2023, 7, 1)])
+    return change_feed(spark, path, older or "")
+
+
+def versioned_layer_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers see of each layer and month after a run, after a stopped rerun, and once that is finished."""
+    root, dates = new_workspace(spark, "published-runs"), month_starts(START, END)
+    ledger, known = read_ledger(spark, data_dir), received_by(spark, data_dir, datetime(2024, 3, 1, tzinfo=timezone.utc))
+    spine, moments = month_spine(spark, START, END), []
+
+    def look(moment: int) -> None:
+        for layer in published_runs.READERS:
+            rows = published_runs.read_published(spark, root, layer, dates).groupBy("snapshot_date").agg(F.count("*").alias("n"), F.countDistinct("loan_id").alias("loans"))
+            counts = spine.join(rows, "snapshot_date", "left")
+            moments.append(counts.select(F.lit(moment).alias("moment"), F.lit(layer).alias("layer"), "snapshot_date", F.coalesce("n", F.lit(0)).alias("row_count"), F.coalesce("loans", F.lit(0)).alias("loans")))
+
+    published_runs.run_and_publish(spark, known, root, published_runs.start_run(spark, root), dates, DPD, MOB)
+    look(1)
+    rerun = published_runs.start_run(spark, root)
+    published_runs.run_and_publish(spark, ledger, root, rerun, dates, DPD, MOB, layers=layers.LAYER_JOBS[:2])
+    look(2)
+    published_runs.run_and_publish(spark, ledger, root, rerun, dates, DPD, MOB)
+    look(3)
+    return reduce(DataFrame.unionByName, moments)
+
+
+# ---------------------------------------------------------------------------
+# Arrears against history, and default risk
+
+
+def stored_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of each ledger row, written once for reports that read it several times."""
+    path = new_workspace(spark, "latest")
+    ledger_latest_version(spark, data_dir).drop("collection_note").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def arrears_rollforward_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan snapshots whose arrears don't follow from the month before."""
+    return arrears.arrears_rollforward_breaks(stored_latest(spark, data_dir))
+
+
+def arrears_age_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long loans have really been in arrears, beside their estimated days past due."""
+    return arrears.arrears_age_from_history(ledger_latest_version(spark, data_dir))
+
+
+def default_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans three months on book after June 2024, scored by a model of the labels known by then."""
+    known_by, path = date(2024, 6, 1), new_workspace(spark, "default-risk")
+    current = stored_panel(spark, data_dir, "loan_id", "Customer_ID", "snapshot_date", "mob", "dpd", "installments_missed", "tenure", "loan_amt", "due_amt", "paid_amt", "overdue_amt")
+    labels = label_rows(current.where("day(snapshot_date) = 1"), DPD, MOB)
+    default_risk.train(current, labels, known_by, path)
+    scored = default_risk.score(current, path).where((F.col("snapshot_date") > F.lit(known_by)) & (F.day("snapshot_date") == 1))
+    return scored.join(default_risk.loan_labels(labels), "loan_id", "left")

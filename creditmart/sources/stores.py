@@ -7,6 +7,7 @@ Layout under a mart root (any Hadoop-compatible path)::
     gold/label_def=NAME/snapshot_date=YYYY-MM-DD/    default labels
     audit/                                           rows loaded per layer and date
     run_log/                                         one row per job run and date
+    loaded_files/                                    files whose rows the layers hold
     other_columns/                                   columns beyond the standard ones, by date
 
 Every layer write is one partitioned write that replaces only the partitions
@@ -116,6 +117,10 @@ class Mart:
     def run_log(self) -> str:
         return f"{self.root}/run_log"
 
+    @property
+    def loaded_files(self) -> str:
+        return f"{self.root}/loaded_files"
+
     @property
     def other_columns(self) -> str:
         return f"{self.root}/other_columns"
