@@ -33,13 +33,13 @@ from .stored import stored
 from .text import binary, chunks, raw, slices
 from .token_shards import OTHER_SPACE
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Words are encoded together up to this many bytes.
 ENCODED_BYTES = 1 << 14
 SPACE_PIECE = "▁"
 FRONT = " a"
 #: Words a Python worker remembers at least, once it has seen as many.
-REMEMBERED = 100_000
+REMEMBERED = 80_000
 #: Of a word: its tokens by the first and by the second tokenizer, its groups, its links (``first id << 32 | second id``),
 #: and its groups as text, each with a semicolon behind it.
 type Aligned = tuple[int, int, int, bytes, bytes | None]
@@ -191,6 +191,16 @@ def aligner_of(first: str, second: str) -> Aligner:
     return Aligner(first, second)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 on in as few bytes each as the largest needs; the first byte says how many."""
+    width = np.min_scalar_type(int(numbers.max(initial=0))).itemsize
+    return bytes([width]) + numbers.astype(f"<u{width}").tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
+
+
 def _ends(sizes: list[int] | np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum(np.asarray(sizes, np.int64)))
 
@@ -221,16 +231,16 @@ def _block(aligner: Aligner, texts: pa.Array) -> dict:
     held = np.unique(np.repeat(holder, sizes) * len(pairs) + link[_ranges(link_ends[own], sizes)]) % max(len(pairs), 1)
     docs = np.bincount(held, minlength=len(pairs))
     return {
-        "words": word.astype("<i4").tobytes(), "word_ends": np.searchsorted(text, np.arange(len(texts) + 1)).astype("<i8").tobytes(),
-        "tokens": np.array([x[:3] for x in found], "<i4").tobytes(), "groups": b"".join(x[4] or b"" for x in found), "group_ends": _ends([len(x[4] or b"") for x in found]).tobytes(),
-        "links": link.astype("<i4").tobytes(), "link_ends": link_ends.tobytes(), "pairs": pairs, "pair_docs": docs,
+        "words": _packed(word), "word_ends": _packed(np.searchsorted(text, np.arange(len(texts) + 1))),
+        "tokens": _packed(np.array([x[:3] for x in found], np.int64).ravel()), "groups": b"".join(x[4] or b"" for x in found), "group_ends": _packed(_ends([len(x[4] or b"") for x in found])),
+        "links": _packed(link), "link_ends": _packed(link_ends), "pairs": pairs, "pair_docs": docs,
     }
 
 
 def _results(block: dict, count: np.ndarray, is_best: np.ndarray) -> tuple[list[np.ndarray], pa.Array]:
     """The counts of each text of a block and its groups, from how many texts of the corpus hold each of its pairs."""
-    word, of_text, link_ends, group_ends = (np.frombuffer(block[x], kind) for x, kind in (("words", "<i4"), ("word_ends", "<i8"), ("link_ends", "<i8"), ("group_ends", "<i8")))
-    tokens, link = np.frombuffer(block["tokens"], "<i4").reshape(-1, 3), np.frombuffer(block["links"], "<i4")
+    word, of_text, tokens, link, link_ends, group_ends = (_unpacked(block[x]) for x in ("words", "word_ends", "tokens", "links", "link_ends", "group_ends"))
+    tokens = tokens.reshape(-1, 3)
     by_word = [*tokens.T, np.diff(link_ends), *(np.diff(_ends(x[link])[link_ends]) for x in (is_best, count))]
     totals = [np.diff(_ends(x[word])[of_text]) for x in by_word]
     groups = binary(np.frombuffer(block["groups"], np.uint8), group_ends[:-1]).take(pa.array(word))
@@ -286,6 +296,7 @@ def align_tokens(docs: DataFrame, first: str, second: str, id_col: str = "doc_id
         known = docs.sparkSession.sparkContext.broadcast([x.to_numpy() for x in held.orderBy("pairs").toArrow().columns])
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            aligner_of.cache_clear()  # what the worker remembers of words isn't needed any more
             pairs, count, is_best = known.value
             for batch in batches:
                 for i in range(batch.num_rows):
