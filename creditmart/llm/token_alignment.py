@@ -39,7 +39,7 @@ ENCODED_BYTES = 1 << 14
 SPACE_PIECE = "▁"
 FRONT = " a"
 #: Words a Python worker remembers at least, once it has seen as many.
-REMEMBERED = 100_000
+REMEMBERED = 50_000
 #: Of a word: its tokens by the first and by the second tokenizer, its groups, its links (``first id << 32 | second id``),
 #: and its groups as text, each with a semicolon behind it.
 type Aligned = tuple[int, int, int, bytes, bytes | None]
@@ -298,7 +298,9 @@ def align_tokens(docs: DataFrame, first: str, second: str, id_col: str = "doc_id
         known = docs.sparkSession.sparkContext.broadcast([x.to_numpy() for x in held.orderBy("pairs").toArrow().columns])
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            aligner_of.cache_clear()  # what the worker remembers of words isn't needed any more
+            # What the worker remembers of words isn't needed any more.
+            aligner_of.cache_clear()
+            pa.default_memory_pool().release_unused()
             pairs, count, is_best = known.value
             for batch in batches:
                 for i in range(batch.num_rows):
