@@ -13,12 +13,27 @@ from .stored import stored
 
 _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "integer": int, "number": (int, float), "null": type(None)}
 
+_KEYWORDS = {"type", "enum", "required", "properties", "additionalProperties", "items", "title", "description", "default"}
+
+
+def check_schema(schema: dict) -> None:
+    """Raise an error for a keyword that ``schema_errors`` doesn't know, so that none is ignored."""
+    if unknown := sorted(set(schema) - _KEYWORDS):
+        raise ValueError(f"schema keywords not supported: {', '.join(unknown)}")
+    for part in [*schema.get("properties", {}).values(), *([schema["items"]] if "items" in schema else [])]:
+        check_schema(part)
+
+
+def _is(value: object, kind: str) -> bool:
+    return isinstance(value, _TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
 
 def schema_errors(value: object, schema: dict, at: str = "$") -> list[str]:
     """What is wrong with a JSON value by type, enum, required, properties, additionalProperties and items."""
     kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{at}: not of type {kind}"]
+    kinds = [kind] if isinstance(kind, str) else kind or []
+    if kinds and not any(_is(value, x) for x in kinds):
+        return [f"{at}: not of type {' or '.join(kinds)}"]
     found = [] if "enum" not in schema or value in schema["enum"] else [f"{at}: not an allowed value"]
     if isinstance(value, dict):
         own = schema.get("properties", {})
@@ -35,7 +50,17 @@ def schema_errors(value: object, schema: dict, at: str = "$") -> list[str]:
 
 def canonical(value: object) -> str:
     """JSON with sorted keys and no white space between tokens."""
-    return json.dumps(value, sort_keys=True, ensure_ascii=False, separators=(",", ":"))
+    return json.dumps(value, sort_keys=True, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+
+
+def parsed(text: str | None) -> object:
+    """The value of a JSON text, by default an empty object; a ValueError if it can't be written as canonical JSON."""
+    try:
+        value = json.loads(text or "{}")
+        canonical(value).encode()
+    except RecursionError as error:
+        raise ValueError("nested too deeply") from error
+    return value
 
 
 def _levels(calls: DataFrame) -> DataFrame:
@@ -83,6 +108,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     if messages is not None:
         linked = linked.unionByName(messages.select("conv_id", "turn", "role", "content"), allowMissingColumns=True)
 
+    for schema in schemas.values():
+        check_schema(schema)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             errors, written = [], []
@@ -93,7 +121,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
                     continue
                 found = [] if row["level"] is not None else ["order: a needed call never comes"]
                 try:
-                    arguments = json.loads(row["arguments"] or "{}")
+                    arguments = parsed(row["arguments"])
                     schema = schemas.get(row["tool"])
                     found += ["tool: not known"] if schema is None else schema_errors(arguments, schema)
                 except ValueError:

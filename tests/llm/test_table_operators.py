@@ -6,6 +6,7 @@ import json
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from creditmart.llm import mixing, toxicity
@@ -93,3 +94,16 @@ def test_turns_without_a_call_are_kept_as_messages(spark):
     got = {(r["conv_id"], r["turn"]): r for r in link_tool_calls(calls, results, {"f": {}}, messages).collect()}
     assert set(got) == {(1, 0), (1, 1), (2, 0)}
     assert tuple(got[1, 0]) == (1, None, None, 0, [], '{"content":"é","role":"system"}')
+
+
+def test_odd_arguments_are_reported_and_unknown_keywords_refused(spark):
+    # Made-up arguments: a lone surrogate, no number, too large a number, deep nesting, and a value of either type.
+    texts = ['{"a":"\\ud800"}', '{"a":NaN}', '{"a":1e999}', '{"a":' + "[" * 100_000 + "]" * 100_000 + "}", '{"a":null}', '{"a":"x"}', '{"a":1}']
+    rows = [(1, str(i), i, "f", text, None) for i, text in enumerate(texts)]
+    calls = spark.createDataFrame(rows, "conv_id long, call_id string, turn int, tool string, arguments string, needs array<string>")
+    results = spark.createDataFrame([], "conv_id long, call_id string, turn int, content string")
+    schema = {"f": {"properties": {"a": {"type": ["string", "null"]}}}}
+    got = {r["turn"]: r["errors"] for r in link_tool_calls(calls, results, schema).collect()}
+    assert got == {0: ["$: not JSON"], 1: ["$: not JSON"], 2: ["$: not JSON"], 3: ["$: not JSON"], 4: [], 5: [], 6: ["$.a: not of type string or null"]}
+    with pytest.raises(ValueError, match="minimum"):
+        link_tool_calls(calls, results, {"f": {"properties": {"a": {"minimum": 1}}}})
