@@ -22,7 +22,7 @@ from ..operators import approx, arrears, default_risk, label_analysis, portfolio
 from ..operators.labels import label_rows, labels_for_definitions
 from ..operators.silver import silver_rows
 from ..operators.typing import enforce_schema as _enforce_schema
-from ..schemas import LEDGER_COLUMNS, SILVER_COLUMNS
+from ..schemas import SILVER_COLUMNS
 from ..sources.stores import Mart, new_workspace, read_audit, read_gold, read_silver
 from ..sources.tables import (
     active_label_definitions,
