@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,20 +66,70 @@ def parsed(text: str | None) -> object:
     return value
 
 
+def _set_levels(calls: list[dict]) -> None:
+    """Among calls of one conversation, empty the needs of those that can run, and set their level."""
+    waiting, unmet = defaultdict(list), {}
+    for call in calls:
+        unmet[call["call_id"]] = len(call["needs"])
+        for need in call["needs"]:
+            waiting[need].append(call)
+    ready = [call for call in calls if not call["needs"]]
+    while ready:
+        done = ready.pop()
+        done["needs"] = []
+        for call in waiting.pop(done["call_id"], []):
+            call["level"] = max(call["level"], done["level"] + 1)
+            unmet[call["call_id"]] -= 1
+            if not unmet[call["call_id"]]:
+                ready.append(call)
+
+
+def _order_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Set levels in one task's share of the calls, which come conversation by conversation."""
+    schema: list[pa.Schema] = []
+
+    def rows() -> Iterator[dict]:
+        for batch in batches:
+            schema[:] = [batch.schema]
+            yield from batch.to_pylist()
+
+    full: list[dict] = []
+    for _, conversation in groupby(rows(), itemgetter("conv_id")):
+        calls = list(conversation)
+        _set_levels(calls)
+        full += calls
+        if len(full) >= 10_000:
+            yield pa.RecordBatch.from_pylist(full, schema[0])
+            full = []
+    if full:
+        yield pa.RecordBatch.from_pylist(full, schema[0])
+
+
 def _levels(calls: DataFrame) -> DataFrame:
-    """``level`` of each call that can run: 0 without needs, else one above its highest need."""
-    waits = stored(calls.select("conv_id", "call_id", F.explode(F.array_distinct("needs")).alias("need")).where("need is not null"), "waits")
-    left = stored(calls.select("conv_id", "call_id"), "calls-left")
-    levels, level = None, 0
+    """``level`` of each call that can run: 0 without needs, else one above its highest need.
+
+    Tasks share the calls out in order of conversation and turn, so that a very
+    long conversation lies in many of them.  Each pass places all calls whose
+    needs are in the same task; only those that wait for a call of another
+    task go on to the next pass, with the levels found so far.
+    """
+    key = ["conv_id", "call_id"]
+    needs = F.array_distinct(F.array_compact(F.coalesce("needs", F.array().cast("array<string>"))))
+    left = calls.select(*key, "turn", needs.alias("needs"), F.lit(0).alias("level"))
+    levels = None
     while True:
-        ready = stored(left.join(waits, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(level)), "ready")
-        if ready.isEmpty():
-            return ready if levels is None else levels
-        levels = ready if levels is None else levels.union(ready)
-        done = ready.select("conv_id", F.col("call_id").alias("need"))
-        left = stored(left.join(ready, ["conv_id", "call_id"], "left_anti"), "calls-left")
-        waits = stored(waits.join(done, ["conv_id", "need"], "left_anti"), "waits")
-        level += 1
+        order = ["conv_id", "turn", "call_id"]
+        shares = left.repartitionByRange(*order).sortWithinPartitions(*order)
+        placed = stored(shares.mapInArrow(_order_share, left.schema), "levels")
+        found = placed.where("size(needs) = 0").select(*key, "level")
+        levels = found if levels is None else levels.union(found)
+        if found.isEmpty() or placed.where("size(needs) > 0").isEmpty():
+            return levels
+        waits = placed.where("size(needs) > 0").select(*key, "turn", "level", F.explode("needs").alias("need"))
+        met = found.select("conv_id", F.col("call_id").alias("need"), (F.col("level") + 1).alias("above"))
+        unmet = F.collect_list(F.when(F.col("above").isNull(), F.col("need"))).alias("needs")
+        level = F.max(F.greatest("level", "above")).alias("level")
+        left = stored(waits.join(met, ["conv_id", "need"], "left").groupBy(*key, "turn").agg(unmet, level).select(left.columns), "waiting")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict], messages: DataFrame | None = None) -> DataFrame:

@@ -107,3 +107,29 @@ def test_odd_arguments_are_reported_and_unknown_keywords_refused(spark):
     assert got == {0: ["$: not JSON"], 1: ["$: not JSON"], 2: ["$: not JSON"], 3: ["$: not JSON"], 4: [], 5: [], 6: ["$.a: not of type string or null"]}
     with pytest.raises(ValueError, match="minimum"):
         link_tool_calls(calls, results, {"f": {"properties": {"a": {"minimum": 1}}}})
+
+
+def test_levels_equal_a_plain_walk_however_calls_are_shared_out(spark):
+    # Made-up needs: a chain through all tasks, needs of later calls, circles, unknown and repeated ones.
+    rng = random.Random(11)
+    needs = {(0, str(i)): [str(i - 1)] * 2 if i else None for i in range(400)}
+    for conv in range(1, 40):
+        for i in range(12):
+            needs[conv, str(i)] = [None, *(str(rng.randint(0, 12) if rng.random() < 0.2 else rng.randint(0, i)) for _ in range(rng.randint(0, 2)))]
+    want: dict[tuple, int] = {}
+    known = {c: [(c[0], n) for n in ids or [] if n is not None] for c, ids in needs.items()}
+    while ready := {c: 1 + max(map(want.get, known[c]), default=-1) for c in set(needs) - set(want) if want.keys() >= set(known[c])}:
+        want |= ready
+    rows = [(c, i, int(i), "f", "{}", n) for (c, i), n in needs.items()]
+    calls = spark.createDataFrame(rows, "conv_id long, call_id string, turn int, tool string, arguments string, needs array<string>")
+    results = spark.createDataFrame([], "conv_id long, call_id string, turn int, content string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    for merged in ("true", "false"):
+        spark.conf.set(setting, merged)
+        try:
+            got = {(r["conv_id"], r["call_id"]): r["level"] for r in link_tool_calls(calls, results, {"f": {}}).collect()}
+        finally:
+            spark.conf.unset(setting)
+        assert got == {c: want.get(c) for c in needs}
+    assert len(set(needs) - set(want)) > 20
+    assert link_tool_calls(calls.limit(0), results, {"f": {}}).count() == 0
