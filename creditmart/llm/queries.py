@@ -14,6 +14,7 @@ from .stored import stored
 
 END_ID = 2
 SHARDS = 16
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def tokenizer_file(name: str) -> str:
@@ -98,10 +99,20 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
 
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the tokens of two tokenizers go together in all documents."""
+    """How the tokens of two tokenizers go together in all documents.
+
+    A row of the last step holds a whole block of texts, so Spark sends its
+    workers fewer bytes at a time than it usually does.
+    """
     found = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
-    return found.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    counts = found.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    usual = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, "8m")
+    try:
+        return stored(counts, "aligned-documents")
+    finally:
+        spark.conf.set(BATCH_BYTES, usual)
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

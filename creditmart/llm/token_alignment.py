@@ -282,7 +282,7 @@ def align_tokens(docs: DataFrame, first: str, second: str, id_col: str = "doc_id
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([n], pa.int32()), ids, *(pa.array([block[x]], t) for x, t in _BLOCK.items())], [*key, "ids", *_BLOCK])
 
     def finished(block: pa.RecordBatch, count: np.ndarray, is_best: np.ndarray) -> pa.RecordBatch:
-        totals, groups = _results(block.drop_columns(["ids"]).to_pylist()[0], count, is_best)
+        totals, groups = _results(block.drop_columns(["ids", "pairs", "pair_docs"]).to_pylist()[0], count, is_best)
         return pa.RecordBatch.from_arrays([block.column("ids").flatten(), *map(pa.array, totals), groups], ["id", *COUNTS, "groups"])
 
     # Small row groups, so that a task reads a few blocks at a time.
