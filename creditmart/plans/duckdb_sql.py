@@ -553,3 +553,25 @@ m AS (SELECT l.* EXCLUDE (snapshot_date, day, collection_note), l.day AS snapsho
 mt AS ({typed_select('m', snapshot_is_date=True, extra=', source_system')}),
 {silver_ctes('mt', 'ms', extra=', source_system')}
 SELECT {', '.join(SILVER)}, source_system FROM ms"""
+ORACLES["vintage_bad_rate_forecast"] = f"""WITH {PANEL_CTES},
+loan AS (SELECT loan_id, CAST(date_trunc('month', min(loan_start_date)) AS DATE) AS vintage, min(mob) FILTER (mob >= 1 AND dpd >= 30) AS went_bad FROM panel GROUP BY 1),
+aged AS (SELECT *, CAST(date_diff('month', vintage, (SELECT max(snapshot_date) FROM panel)) AS INTEGER) AS age FROM loan WHERE vintage IS NOT NULL),
+pace AS (SELECT m, coalesce(count(*) FILTER (went_bad <= m) / nullif(count(*) FILTER (went_bad <= m - 1), 0), 1) AS g
+  FROM range(1, 13) t(m) LEFT JOIN aged ON age >= m GROUP BY m),
+v AS (SELECT vintage, count(*) AS loans, age, count(*) FILTER (went_bad <= least(age, 12)) AS bad_loans FROM aged GROUP BY vintage, age),
+e AS (SELECT *, bad_loans * coalesce((SELECT product(g) FROM pace WHERE m > age), 1) AS expected_bad FROM v)
+SELECT *, expected_bad / loans AS expected_rate FROM e"""
+ORACLES["model_input_drift"] = f"""WITH {PANEL_CTES},
+young AS (UNPIVOT (SELECT snapshot_date, CAST(loan_amt AS DOUBLE) AS loan_amt, CAST(tenure AS DOUBLE) AS tenure, CAST(due_amt AS DOUBLE) AS due_amt,
+    CAST(paid_amt AS DOUBLE) AS paid_amt, CAST(overdue_amt AS DOUBLE) AS overdue_amt, CAST(balance AS DOUBLE) AS balance
+  FROM panel WHERE mob = 3 AND day(snapshot_date) = 1) ON COLUMNS(* EXCLUDE (snapshot_date)) INTO NAME column_name VALUE x),
+base AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY x) AS place, count(*) OVER (PARTITION BY column_name) AS n FROM young WHERE snapshot_date <= DATE '2024-06-01'),
+cuts AS (SELECT DISTINCT column_name, x AS cut FROM base JOIN range(1, 10) t(k) ON place = (k * n + 9) // 10),
+binned AS (SELECT y.snapshot_date, y.column_name, (SELECT count(*) FROM cuts c WHERE c.column_name = y.column_name AND cut < x) AS bin FROM young y),
+bins AS (SELECT column_name, unnest(range(0, count(*) + 1)) AS bin FROM cuts GROUP BY column_name),
+b AS (SELECT column_name, bin, count(*) AS k FROM binned WHERE snapshot_date <= DATE '2024-06-01' GROUP BY ALL),
+p AS (SELECT snapshot_date, column_name, bin, count(*) AS k FROM binned WHERE snapshot_date > DATE '2024-06-01' GROUP BY ALL),
+months AS (SELECT snapshot_date, column_name, CAST(sum(k) AS BIGINT) AS row_count FROM p GROUP BY ALL),
+shares AS (SELECT m.*, greatest(coalesce(p.k, 0) / row_count, 0.0001) AS now, greatest(coalesce(b.k, 0) / (SELECT max(n) FROM base), 0.0001) AS before
+  FROM months m JOIN bins USING (column_name) LEFT JOIN b USING (column_name, bin) LEFT JOIN p USING (snapshot_date, column_name, bin))
+SELECT snapshot_date, column_name, row_count, sum((now - before) * ln(now / before)) AS psi FROM shares GROUP BY ALL"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import month_spine, month_starts
 from ..functions.text import read_snapshot_date
-from ..operators import approx, arrears, default_risk, label_analysis, portfolio, quality, versions
+from ..operators import approx, arrears, default_risk, drift, forecast, label_analysis, portfolio, quality, versions
 from ..operators.labels import label_rows, labels_for_definitions
 from ..operators.silver import silver_rows
 from ..operators.typing import enforce_schema as _enforce_schema
@@ -533,3 +533,16 @@ def default_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     default_risk.train(current, labels, known_by, path)
     scored = default_risk.score(current, path).where((F.col("snapshot_date") > F.lit(known_by)) & (F.day("snapshot_date") == 1))
     return scored.join(default_risk.loan_labels(labels), "loan_id", "left")
+
+
+def vintage_bad_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected share of bad loans by month twelve for each origination month."""
+    return forecast.vintage_bad_rate_forecast(panel(spark, data_dir), DPD, 12)
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far loans three months on book after June 2024 differ from those before, by column and month."""
+    columns, path = ["loan_amt", "tenure", "due_amt", "paid_amt", "overdue_amt", "balance"], new_workspace(spark, "scored-loans")
+    young = panel(spark, data_dir).where((F.col("mob") == default_risk.SCORED_MOB) & (F.day("snapshot_date") == 1))
+    young.select("snapshot_date", *columns).write.parquet(path)
+    return drift.input_drift(spark.read.parquet(path), columns, date(2024, 6, 1))
