@@ -103,7 +103,8 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     index = index.select("a", F.col("key.segment").alias("segment"), F.col("key.value").alias("value"))
     probes = probes.where("key is not null").select("b", F.col("key.segment").alias("segment"), F.col("key.value").alias("value"))
     near = (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return index.join(probes, ["segment", "value"]).where(near).select("a", "b")
+    # Each fingerprint has dozens of probes, which Spark's size estimate doesn't count: it would send them all to every executor.
+    return index.hint("merge").join(probes, ["segment", "value"]).where(near).select("a", "b")
 
 
 def _groups(prints: DataFrame, max_bits: int) -> DataFrame:

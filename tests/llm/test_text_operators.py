@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from creditmart.llm import decontamination, personal_data, simhash_dedup, substring_dedup, token_counts, token_shards
@@ -67,6 +68,11 @@ def test_close_pairs_find_every_pair(spark):
     assert got == {frozenset((a, b)) for a in bits for b in bits if a != b and (a ^ b).bit_count() <= 3}
 
 
+def test_close_pairs_send_no_probes_to_every_executor(spark):
+    table = spark.range(100).select(F.xxhash64("id").alias("bits")).localCheckpoint()
+    assert "BroadcastExchange" not in simhash_dedup.close_pairs(table)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_dropping_near_duplicates_keeps_one_row_and_all_columns(docs):
     kept = simhash_dedup.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
