@@ -38,18 +38,19 @@ def installments_missed(
     return F.ceil(ratio).try_cast("int")
 
 
-def exact_installments_missed(overdue_amt: str = "overdue_amt", due_amt: str = "due_amt") -> Column:
+def exact_installments_missed(
+    overdue_amt: str | Column = "overdue_amt", due_amt: str | Column = "due_amt"
+) -> Column:
     """Arrears in installments rounded up, exactly, for decimal amounts.
 
     Integral division (``div``) and the sign of the remainder give the exact
     ceiling with no float rounding; NULL when nothing or NULL is due, or when
     the count is beyond the int range.
     """
-    o, d = f"`{overdue_amt}`", f"`{due_amt}`"
-    return F.expr(
-        f"CASE WHEN {d} <> 0 THEN try_cast(({o} div {d}) + "
-        f"CASE WHEN ({o} - ({o} div {d}) * {d}) * sign({d}) > 0 THEN 1 ELSE 0 END AS INT) END"
-    )
+    overdue, due = _col(overdue_amt), _col(due_amt)
+    whole = F.call_function("div", overdue, due)
+    part = (overdue - whole * due) * F.sign(due) > 0
+    return F.when(due != 0, (whole + F.when(part, 1).otherwise(0)).try_cast("int"))
 
 
 def first_missed_date(

@@ -5,11 +5,11 @@ from __future__ import annotations
 from fractions import Fraction
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from ..functions.text import aligned_integers, numeral, read_float
+from ..functions.text import aligned_integers, numeral, once, read_float
 from .silver import silver_rows
 
 ROLLED = ("previous_overdue", "due_amt", "paid_amt", "overdue_amt")
@@ -37,9 +37,13 @@ def arrears_rollforward_breaks(latest: DataFrame) -> DataFrame:
     )
     rows = latest.select("loan_id", "snapshot_date", "batch_id", *(numeral(c).alias(c) for c in ROLLED[1:]))
     pairs = rows.join(before, (F.col("loan_id") == F.col("_loan")) & (F.add_months("snapshot_date", -1) == F.col("_day"))).dropna(subset=list(ROLLED))
-    (previous, due, paid, overdue), unit = aligned_integers(*ROLLED)
-    exact = F.try_subtract(overdue, F.try_subtract(F.try_add(previous, due), paid))
-    pairs = pairs.withColumn("_exact", exact).withColumn("_unit", unit)
+
+    def beyond(aligned: Column) -> Column:
+        previous, due, paid, overdue = (aligned["numbers"][i] for i in range(len(ROLLED)))
+        return F.struct(F.try_subtract(overdue, F.try_subtract(F.try_add(previous, due), paid)).alias("exact"), aligned["unit"].alias("unit"))
+
+    found = once(aligned_integers(*ROLLED), beyond)
+    pairs = pairs.withColumn("_exact", found["exact"]).withColumn("_unit", found["unit"])
     short = pairs.where("_exact <> 0").withColumn("difference", F.concat(F.col("_exact").cast("string"), F.lit("E-"), F.col("_unit").cast("string")).cast("double"))
     # Numbers of more than 38 digits don't fit Spark's decimals.
     long = pairs.where("_exact is null").withColumn("difference", _long_difference(*ROLLED)).where("difference is not null")

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.delinquency import DPD_BUCKETS, dpd_bucket, dpd_flag
 from ..functions.delinquency import exact_installments_missed, installments_missed
-from ..functions.text import aligned_integers, customer_key, numeral, read_date, read_float
+from ..functions.text import aligned_integers, customer_key, numeral, once, read_date, read_float
 
 _D = 30
 
@@ -167,7 +167,6 @@ def float_overcount_check(ledger: DataFrame) -> DataFrame:
     remainder so that no rounding enters.  Numbers too long for Spark's
     decimals are divided as doubles.
     """
-    (due_x, over_x), _ = aligned_integers("due_amt", "overdue_amt")
     rows = ledger.select(
         "loan_id",
         read_date("snapshot_date").alias("snapshot_date"),
@@ -175,15 +174,18 @@ def float_overcount_check(ledger: DataFrame) -> DataFrame:
         "overdue_amt",
         read_float("due_amt").alias("_due_f"),
         read_float("overdue_amt").alias("_over_f"),
-        due_x.alias("_due_x"),
-        over_x.alias("_over_x"),
     ).where(
         F.col("snapshot_date").isNotNull()
         & (F.col("_due_f") > 0)
         & F.col("_over_f").isNotNull()
     )
     rounded = installments_missed(numeral("overdue_amt").cast("double"), numeral("due_amt").cast("double"))
-    exact = F.coalesce(exact_installments_missed("_over_x", "_due_x"), F.when(F.col("_over_x").isNull() | F.col("_due_x").isNull(), rounded))
+
+    def count(numbers: Column) -> Column:
+        due, overdue = numbers[0], numbers[1]
+        return F.coalesce(exact_installments_missed(overdue, due), F.when(overdue.isNull() | due.isNull(), rounded))
+
+    exact = once(aligned_integers("due_amt", "overdue_amt")["numbers"], count)
     return (
         rows.withColumns(
             {

@@ -149,6 +149,15 @@ def test_missed_installments_are_exact_for_any_number_of_decimals(spark):
     assert [(r["loan_id"], r["float_missed"], r["exact_missed"]) for r in portfolio.float_overcount_check(ledger).collect()] == [("L1", 4, 3)]
 
 
+def optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_missed_installments_are_read_a_few_times_only(spark):
+    ledger = spark.createDataFrame([ledger_row("A", "2023-01-31", 0)], LEDGER_SCHEMA)
+    assert optimized(portfolio.float_overcount_check(ledger)).count("regexp_extract") < 60
+
+
 def test_arrears_age_skips_missing_months_and_unreadable_rows(spark):
     months = [("01", "50"), ("02", "0"), ("03", "n/a"), ("06", "200"), ("07", "-1"), ("08", "100")]
     rows = [ledger_row("A", f"2023-{m}-01", i, over=o) for i, (m, o) in enumerate(months)]
