@@ -153,6 +153,12 @@ def optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_arrears_are_read_a_few_times_only(spark):
+    ledger = spark.createDataFrame([ledger_row("A", "2023-01-31", 0)], LEDGER_SCHEMA)
+    plan = optimized(arrears.arrears_rollforward_breaks(ledger.withColumn("snapshot_date", F.to_date("snapshot_date"))))
+    assert plan.count("regexp_extract") < 80
+
+
 def test_missed_installments_are_read_a_few_times_only(spark):
     ledger = spark.createDataFrame([ledger_row("A", "2023-01-31", 0)], LEDGER_SCHEMA)
     assert optimized(portfolio.float_overcount_check(ledger)).count("regexp_extract") < 60
