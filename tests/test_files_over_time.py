@@ -164,6 +164,13 @@ def test_missed_installments_are_read_a_few_times_only(spark):
     assert optimized(portfolio.float_overcount_check(ledger)).count("regexp_extract") < 60
 
 
+def test_restated_rows_move_once(spark):
+    rows = [ledger_row("A", "2023-01-01", 0, batch=b, over=o) for b, o in ((1, "5"), (2, "5"), (2, "5"), (3, None), (4, "6"))]
+    found = versions.conflicting_restatements(spark.createDataFrame(rows, LEDGER_SCHEMA))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert rows_of(found) == [("A", date(2023, 1, 1), 3, 4, ["overdue_amt"])]
+
+
 def test_arrears_age_skips_missing_months_and_unreadable_rows(spark):
     months = [("01", "50"), ("02", "0"), ("03", "n/a"), ("06", "200"), ("07", "-1"), ("08", "100")]
     rows = [ledger_row("A", f"2023-{m}-01", i, over=o) for i, (m, o) in enumerate(months)]
