@@ -39,7 +39,7 @@ ENCODED_BYTES = 1 << 14
 SPACE_PIECE = "▁"
 FRONT = " a"
 #: Words a Python worker remembers at least, once it has seen as many.
-REMEMBERED = 50_000
+REMEMBERED = 200_000
 #: Of a word: its tokens by the first and by the second tokenizer, its groups, its links (``first id << 32 | second id``),
 #: and its groups as text, each with a semicolon behind it.
 type Aligned = tuple[int, int, int, bytes, bytes | None]
@@ -285,9 +285,9 @@ def align_tokens(docs: DataFrame, first: str, second: str, id_col: str = "doc_id
         totals, groups = _results(block.drop_columns(["ids", "pairs", "pair_docs"]).to_pylist()[0], count, is_best)
         return pa.RecordBatch.from_arrays([block.column("ids").flatten(), *map(pa.array, totals), groups], ["id", *COUNTS, "groups"])
 
-    # Small row groups, so that a task reads a few blocks at a time.
+    # Small row groups, so that a task holds a few blocks at a time; by itself Parquet looks at their size after 100 rows only.
     encoded = rows.mapInArrow(encode, f"part int, block int, ids array<{kind}>, {_BLOCK_DDL}")
-    blocks = stored(encoded, "aligned-blocks", **{"parquet.block.size": 4 * BLOCK_BYTES})
+    blocks = stored(encoded, "aligned-blocks", **{"parquet.block.size": 4 * BLOCK_BYTES, "parquet.page.size.row.check.min": 1})
     own = blocks.select(*key, F.posexplode(F.arrays_zip("pairs", "pair_docs")).alias("at", "own")).select(*key, "at", "own.pairs", "own.pair_docs")
     held = own.groupBy("pairs").agg(F.sum("pair_docs").alias("docs"))
     # A first id has at most as many pairs as the second tokenizer has ids.

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -134,6 +135,17 @@ def test_empty_tables(spark, tokenizers_dir):
     assert sharding.read_shards(spark, path, empty.schema).count() == 0
 
 
+def test_stored_blocks_are_read_a_few_at_a_time(spark, tokenizers_dir, monkeypatch):
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 2000)
+    paths, store = [], token_alignment.stored
+    monkeypatch.setattr(token_alignment, "stored", lambda df, *a, **options: paths.append(store(df, *a, **options)) or paths[-1])
+    texts = [" ".join(f"w{i * j % 97}" for j in range(400)) for i in range(60)]
+    token_alignment.align_tokens(documents(spark, texts).coalesce(1), f"{tokenizers_dir}/byte_bpe_50k.json", f"{tokenizers_dir}/piece_bpe_32k.model")
+    files = [pq.ParquetFile(x.removeprefix("file://")).metadata for x in paths[0].inputFiles()]
+    groups = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(groups) > 20 and max(groups) <= 8
+
+
 def test_only_words_out_of_use_are_forgotten():
     asked = []
     lengths = Recent(lambda words: asked.extend(words) or list(map(len, words)), least=3)
