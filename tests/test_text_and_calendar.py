@@ -115,3 +115,12 @@ def test_command_line_rejects_bad_dates_before_spark(bad, capsys):
 
     assert main(["--snapshotdate", bad, "--data-dir", "unused", "--mart", "unused"]) == 2
     assert "error" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("read", [read_date, read_float, read_int])
+def test_a_value_is_matched_once(spark, read):
+    assert str(read("x")).count("regexp_extract") == 1
+
+
+def test_there_is_no_year_0(spark):
+    assert spark.range(1).select(read_date(F.lit("0000-01-01")), read_date(F.lit("0001-1-1 00:00"))).first()[:] == (None, date(1, 1, 1))
