@@ -148,6 +148,14 @@ def test_a_merge_stopped_before_publishing_loses_nothing(spark, scratch, monkeyp
     assert read_current_silver(spark, scratch, [date(2023, 8, 1)]).count() == 0
 
 
+def test_new_dates_are_merged_without_comparing_rows(spark, scratch, monkeypatch):
+    files = manifest(spark, [(b, date(2023, 6 + b, 1), datetime(2023, 6 + b, 2)) for b in (1, 2)])
+    monkeypatch.setattr(silver_merge, "_keep_latest", lambda rows: pytest.fail("nothing to compare with"))
+    for b in (1, 2):
+        merge_ledger_files(spark, spark.createDataFrame([ledger_row("L1", f"2023-0{6 + b}-01", 5 + b, batch=b)], LEDGER_SCHEMA), files, scratch)
+    assert sorted(r.batch_id for r in read_current_silver(spark, scratch).collect()) == [1, 2]
+
+
 def test_backfill_command_reads_csv_of_eleven_columns(spark, scratch, capsys):
     names = [c for c in LEDGER_COLUMNS[::-1] if c not in ("collection_note", "batch_id")]
     assert len(names) == 11
