@@ -156,6 +156,15 @@ def test_new_dates_are_merged_without_comparing_rows(spark, scratch, monkeypatch
     assert sorted(r.batch_id for r in read_current_silver(spark, scratch).collect()) == [1, 2]
 
 
+def test_new_and_withdrawn_dates_are_fed_without_comparing_rows(spark, scratch, monkeypatch):
+    files = manifest(spark, [(b, date(2023, 6 + b, 1), datetime(2023, 6 + b, 2)) for b in (1, 2)])
+    monkeypatch.setattr(silver_merge, "changed_rows", lambda *_, **__: pytest.fail("nothing to compare with"))
+    versions = [merge_ledger_files(spark, spark.createDataFrame([ledger_row(f"L{b}", f"2023-0{6 + b}-01", 6, batch=b)], LEDGER_SCHEMA), files, scratch) for b in (1, 2)]
+    silver_merge.withdraw_dates(spark, scratch, [date(2023, 7, 1)])
+    feed = silver_merge.change_feed(spark, scratch, versions[0])
+    assert sorted((r.change, r.loan_id, r.changed_columns) for r in feed.collect()) == [("added", "L2", None), ("removed", "L1", None)]
+
+
 def test_backfill_command_reads_csv_of_eleven_columns(spark, scratch, capsys):
     names = [c for c in LEDGER_COLUMNS[::-1] if c not in ("collection_note", "batch_id")]
     assert len(names) == 11
