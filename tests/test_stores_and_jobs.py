@@ -165,6 +165,17 @@ def test_new_and_withdrawn_dates_are_fed_without_comparing_rows(spark, scratch,
     assert sorted((r.change, r.loan_id, r.changed_columns) for r in feed.collect()) == [("added", "L2", None), ("removed", "L1", None)]
 
 
+def test_values_are_typed_before_versions_are_sorted(spark, monkeypatch):
+    from creditmart.operators import versions
+
+    sorted_rows, latest = [], versions._latest_received
+    monkeypatch.setattr(versions, "_latest_received", lambda rows, files: sorted_rows.append(rows) or latest(rows, files))
+    files = manifest(spark, [(b, date(2023, 7, 1), datetime(2023, 7, 1 + b)) for b in (1, 2)])
+    ledger = spark.createDataFrame([ledger_row("L1", "2023-07-01", 6, batch=b) for b in (1, 2)], LEDGER_SCHEMA)
+    assert [(r.batch_id, r.mob) for r in versions.current_panel(ledger, files).collect()] == [(2, 6)]
+    assert {sorted_rows[0].schema[c].dataType.typeName() for c in ("loan_amt", "due_amt", "paid_amt", "overdue_amt", "balance")} == {"float"}
+
+
 def test_backfill_command_reads_csv_of_eleven_columns(spark, scratch, capsys):
     names = [c for c in LEDGER_COLUMNS[::-1] if c not in ("collection_note", "batch_id")]
     assert len(names) == 11
