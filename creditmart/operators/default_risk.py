@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.stores import new_workspace
+
 #: Month on book at which loans are scored.
 SCORED_MOB = 3
 FEATURES = ["missed", "most_missed", "months_behind", "share_paid", "behind_now", "paid_ahead", "log_amount", "tenure", "share_due"]
@@ -47,7 +49,10 @@ def loan_labels(labels: DataFrame) -> DataFrame:
 def train(panel: DataFrame, labels: DataFrame, known_by: date, path: str) -> None:
     """Learn from the panel and label rows up to ``known_by``, and save the model under ``path``."""
     known = F.col("snapshot_date") <= F.lit(known_by)
-    rows = loan_features(panel.where(known)).join(loan_labels(labels.where(known)), "loan_id").orderBy("loan_id")
+    rows, kept = loan_features(panel.where(known)).join(loan_labels(labels.where(known)), "loan_id"), new_workspace(panel.sparkSession, "training-rows")
+    # Each step of the fit, and the sort, reads its rows anew.
+    rows.write.parquet(kept)
+    rows = panel.sparkSession.read.schema(rows.schema).parquet(kept).orderBy("loan_id")
     steps = [
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),

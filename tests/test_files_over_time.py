@@ -180,6 +180,25 @@ def test_arrears_age_skips_missing_months_and_unreadable_rows(spark):
     ]
 
 
+def test_training_rows_are_worked_out_once(spark, scratch, monkeypatch):
+    row = ("L1", date(2023, 4, 1), 3, 0, 12, 1000.0, 100.0, 100.0, 0.0)
+    panel = spark.createDataFrame([row], "loan_id string, snapshot_date date, mob int, installments_missed int, tenure int, loan_amt float, due_amt float, paid_amt float, overdue_amt float")
+    labels, fitted = spark.createDataFrame([("L1", 1, date(2023, 7, 1))], "loan_id string, label int, snapshot_date date"), []
+
+    class Stop(Exception):
+        pass
+
+    def fit(_, rows):
+        fitted.append(rows)
+        raise Stop
+
+    monkeypatch.setattr(default_risk.Pipeline, "fit", fit)
+    with pytest.raises(Stop):
+        default_risk.train(panel, labels, date(2023, 7, 1), scratch + "/model")
+    plan = fitted[0]._jdf.queryExecution().executedPlan().toString()
+    assert [r.label for r in fitted[0].collect()] == [1] and "Window" not in plan and "Join" not in plan
+
+
 def test_scores_ignore_what_came_later(spark, scratch):
     # Loans that are behind at month 3 turn bad, with two exceptions.
     rows, labels = [], []
