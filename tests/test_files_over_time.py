@@ -171,6 +171,14 @@ def test_restated_rows_move_once(spark):
     assert rows_of(found) == [("A", date(2023, 1, 1), 3, 4, ["overdue_amt"])]
 
 
+def test_copies_are_counted_only_where_they_meet(spark):
+    rows = [ledger_row("A", "2023-01-01", 0, batch=b, over=o) for b, o in ((1, None), (1, None), (2, None), (2, "5"))]
+    found = versions.exact_dedup(spark.createDataFrame(rows, LEDGER_SCHEMA))
+    after, before = found._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Aggregate" in after and "Aggregate" not in before
+    assert sorted(r.copies for r in found.collect()) == [1, 1, 2]
+
+
 def test_arrears_age_skips_missing_months_and_unreadable_rows(spark):
     months = [("01", "50"), ("02", "0"), ("03", "n/a"), ("06", "200"), ("07", "-1"), ("08", "100")]
     rows = [ledger_row("A", f"2023-{m}-01", i, over=o) for i, (m, o) in enumerate(months)]
